@@ -139,18 +139,16 @@ def vessel_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     which Spark combines map-side, so a vessel holding a tenth of all rows costs
     no more than any other.
     """
-    records = tables.call_records(spark, data_dir).select("imo")
-    totals = records.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("imo").isNull()).alias("missing_imo"),
-        F.count_if(F.col("imo") == 0).alias("placeholder_imo"),
-    )
-    per_vessel = records.where(F.col("imo").isNotNull() & (F.col("imo") != 0)).groupBy("imo").count()
-    vessels = per_vessel.agg(
-        F.count(F.lit(1)).alias("distinct_imo"), F.max("count").alias("top_count")
-    )
-    return totals.crossJoin(vessels).select(
-        "rows",
+    per_vessel = tables.call_records(spark, data_dir).groupBy("imo").count()
+    real = F.col("imo").isNotNull() & (F.col("imo") != 0)
+    return per_vessel.agg(
+        F.sum("count").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("imo").isNull(), F.col("count"))), F.lit(0)).alias("missing_imo"),
+        F.coalesce(F.sum(F.when(F.col("imo") == 0, F.col("count"))), F.lit(0)).alias("placeholder_imo"),
+        F.count_if(real).alias("distinct_imo"),
+        F.max(F.when(real, F.col("count"))).alias("top_count"),
+    ).select(
+        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
         "missing_imo",
         "placeholder_imo",
         "distinct_imo",
