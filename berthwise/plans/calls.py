@@ -6,12 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berthwise.operators.latest import latest_per_key
 from berthwise.operators.store import VersionedTable, upsert_latest
 from berthwise.session import state_path
 from berthwise.sources import tables
-from berthwise.sources.csv_files import write_csv
+from berthwise.sources.csv_files import read_checked_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -223,3 +224,26 @@ def terminal_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "berth_count",
         "max_draft_m",
     )
+
+
+# declared types of the cleaned calls, in the order the export writes them
+CLEAN_CALLS_SCHEMA = T.StructType([tables.CALL_RECORDS[c] for c in ["call_id", *MODEL_CALL_COLUMNS]])
+
+
+def clean_calls_export(spark: SparkSession, data_dir: str) -> str:
+    return state_path(spark, data_dir, "exports", "clean_port_calls")
+
+
+def read_clean_calls_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a cleaned-calls CSV export with the declared types; missing-value tokens become null."""
+    return read_checked_csv(spark, path, CLEAN_CALLS_SCHEMA)
+
+
+def load_port_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back the cleaned-calls CSV export of ``data_dir`` (writing it first if it is missing)."""
+    path = clean_calls_export(spark, data_dir)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        clean_port_calls(spark, data_dir)
+    return read_clean_calls_csv(spark, path)
