@@ -208,11 +208,9 @@ def terminal_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_terminal = calls.groupBy("terminal_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_distinct("berth_name").alias("berths_used"),
+        # positive values only; NaN orders above every number in Spark, so it is excluded by name
         F.avg(
-            F.when(
-                (F.col("time_at_berth") > 0) & (F.col("time_at_berth") < F.lit(float("inf"))),
-                F.col("time_at_berth"),
-            )
+            F.when((F.col("time_at_berth") > 0) & ~F.isnan("time_at_berth"), F.col("time_at_berth"))
         ).alias("mean_time_at_berth"),
     )
     sheet = tables.terminal_sheet(spark, data_dir).select("terminal_name", "berth_count", "max_draft_m")
@@ -247,3 +245,54 @@ def load_port_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         clean_port_calls(spark, data_dir)
     return read_clean_calls_csv(spark, path)
+
+
+# What the calls jobs return, stated in SQL over the stored tables (used to test them).
+CURRENT_PORT_CALLS_SQL = """
+SELECT * EXCLUDE (version_rank)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY recorded_at DESC) AS version_rank
+    FROM call_records
+)
+WHERE version_rank = 1
+"""
+
+CLEAN_PORT_CALLS_SQL = f"""
+SELECT call_id, berth_name, terminal_name, time_at_berth, time_at_port, vessel_type_generic,
+       commercial_market, voyage_distance_travelled, voyage_speed_average, imo, voyage_origin_port
+FROM ({CURRENT_PORT_CALLS_SQL}) AS current_calls
+WHERE time_at_port IS NOT NULL
+  AND time_at_berth IS NOT NULL
+  AND voyage_speed_average IS NOT NULL
+  AND (imo IS NULL OR imo <> 0)
+"""
+
+VESSEL_ID_AUDIT_SQL = """
+SELECT
+    count(*) AS rows,
+    count(*) FILTER (WHERE imo IS NULL) AS missing_imo,
+    count(*) FILTER (WHERE imo = 0) AS placeholder_imo,
+    count(DISTINCT imo) FILTER (WHERE imo <> 0) AS distinct_imo,
+    (SELECT max(n) FROM (SELECT count(*) AS n FROM call_records WHERE imo <> 0 GROUP BY imo)) / count(*)
+        AS top_imo_share
+FROM call_records
+"""
+
+TERMINAL_CALL_SUMMARY_SQL = f"""
+WITH per_terminal AS (
+    SELECT terminal_name,
+           count(*) AS calls,
+           count(DISTINCT berth_name) AS berths_used,
+           avg(time_at_berth) FILTER (WHERE time_at_berth > 0 AND NOT isnan(time_at_berth)) AS mean_time_at_berth
+    FROM ({CURRENT_PORT_CALLS_SQL}) AS current_calls
+    GROUP BY terminal_name
+)
+SELECT coalesce(p.terminal_name, s.terminal_name) AS terminal_name,
+       coalesce(p.calls, 0) AS calls,
+       coalesce(p.berths_used, 0) AS berths_used,
+       p.mean_time_at_berth,
+       s.berth_count,
+       s.max_draft_m
+FROM per_terminal p
+FULL OUTER JOIN terminal_sheet s ON p.terminal_name = s.terminal_name
+"""
