@@ -107,22 +107,19 @@ def apply_codebook(table: DataFrame, book: DataFrame, columns: list[str] = CATEG
                 code = F.lit(0)
             out = out.withColumn(c, code.cast("bigint"))
         return out
-    sizes = book.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"))
+    sizes = {r["column_name"]: int(r["d"]) for r in book.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()}
     out = table
     for c in columns:
         side = (
             book.where(F.col("column_name") == c)
             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         )
-        d = sizes.where(F.col("column_name") == c).select(F.col("d").alias(f"_d_{c}"))
         if rows <= BROADCAST_CODEBOOK_ROWS:
             side = F.broadcast(side)
-            d = F.broadcast(d)
         out = (
             out.join(side, out[c] == side[f"_v_{c}"], "left")
-            .crossJoin(d)
-            .withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.col(f"_d_{c}")).cast("bigint"))
-            .drop(f"_v_{c}", f"_code_{c}", f"_d_{c}")
+            .withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.lit(sizes.get(c, 0))).cast("bigint"))
+            .drop(f"_v_{c}", f"_code_{c}")
         )
     return out
 

@@ -352,17 +352,17 @@ def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_slope("ordered", "theoretical").alias("slope"),
         F.regr_intercept("ordered", "theoretical").alias("intercept"),
         F.corr("ordered", "theoretical").alias("r"),
-    )
-    return qq.crossJoin(line)
+    ).first()
+    return qq.select("*", *[F.lit(line[c]).cast("double").alias(c) for c in ("slope", "intercept", "r")])
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Counts of (actual bin, predicted bin) over [lo, hi] of both, with the identity line's ends."""
     res = residuals(spark, data_dir)
-    bounds = res.agg(
+    b = res.agg(
         F.least(F.min("actual"), F.min("predicted")).alias("lo"),
         F.greatest(F.max("actual"), F.max("predicted")).alias("hi"),
-    )
+    ).first()
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
 
     def bin_of(c: str):
@@ -370,7 +370,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str, bins: int = 30) -> D
         return F.when(width > 0, F.least(raw, F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
 
     return (
-        res.crossJoin(bounds)
+        res.select("actual", "predicted", F.lit(b["lo"]).cast("double").alias("lo"), F.lit(b["hi"]).cast("double").alias("hi"))
         .select(bin_of("actual").alias("bin_actual"), bin_of("predicted").alias("bin_predicted"), "lo", "hi")
         .groupBy("bin_actual", "bin_predicted")
         .agg(F.count(F.lit(1)).alias("rows"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
