@@ -101,3 +101,20 @@ def test_per_terminal_models_match_numpy_per_group(md):
             actual = test[fx.TARGET].to_numpy(float)
             r2 = 1 - np.sum((actual - pred) ** 2) / np.sum((actual - actual.mean()) ** 2)
             assert got[name]["r2"] == pytest.approx(r2, abs=1e-4)
+
+
+def test_tree_shap_adds_up_to_the_forest_prediction(spark, md, scratch):
+    from berthwise.operators.tree_shap import forest_shap
+
+    forest = tr.fit_bagged_forest(md.train(), fx.FEATURES, fx.TARGET, "call_id", trees=2, seed=5, max_depth=4)
+    path = os.path.join(scratch, "forest")
+    forest.save(path)
+    nodes = tr.tree_node_table(spark, [f"{path}/tree_{i:04d}" for i in range(2)])
+    shap = forest_shap(spark, md.test(), "call_id", fx.FEATURES, nodes).toPandas()
+    pred = forest.predict(md.test()).select("call_id", "prediction").toPandas().set_index("call_id")["prediction"]
+    totals = shap.groupby("call_id").apply(lambda g: g["base_value"].iloc[0] + g["phi"].sum(), include_groups=False)
+    np.testing.assert_allclose(totals.sort_index().to_numpy(), pred.loc[totals.sort_index().index].to_numpy(), atol=1e-6)
+    used = {fx.FEATURES[int(i)] for i in nodes.where(F.col("leftChild") >= 0).toPandas()["feature_index"]}
+    unused = shap[~shap["feature"].isin(used)]
+    assert (unused["phi"] == 0).all()
+    assert shap["base_value"].nunique() == 1
