@@ -296,3 +296,51 @@ SELECT coalesce(p.terminal_name, s.terminal_name) AS terminal_name,
 FROM per_terminal p
 FULL OUTER JOIN terminal_sheet s ON p.terminal_name = s.terminal_name
 """
+
+QUARANTINE_PORT_CALLS_SQL = f"""
+SELECT * FROM (
+    SELECT call_id, imo, berth_name, time_at_berth, time_at_port, voyage_speed_average, recorded_at,
+           CASE WHEN time_at_port IS NULL THEN 'missing_time_at_port'
+                WHEN time_at_berth IS NULL THEN 'missing_time_at_berth'
+                WHEN voyage_speed_average IS NULL THEN 'missing_speed'
+                WHEN imo = 0 THEN 'placeholder_imo'
+           END AS reason
+    FROM ({CURRENT_PORT_CALLS_SQL}) AS current_calls
+)
+WHERE reason IS NOT NULL
+"""
+
+NULL_COUNTS_SQL = """
+WITH counts AS (
+    SELECT count(*) AS total_rows,
+           count(*) FILTER (WHERE call_id IS NULL) AS call_id,
+           count(*) FILTER (WHERE imo IS NULL) AS imo,
+           count(*) FILTER (WHERE berth_name IS NULL) AS berth_name,
+           count(*) FILTER (WHERE terminal_name IS NULL) AS terminal_name,
+           count(*) FILTER (WHERE arrived_at IS NULL) AS arrived_at,
+           count(*) FILTER (WHERE time_at_berth IS NULL OR isnan(time_at_berth)) AS time_at_berth,
+           count(*) FILTER (WHERE time_at_port IS NULL OR isnan(time_at_port)) AS time_at_port,
+           count(*) FILTER (WHERE vessel_type_generic IS NULL) AS vessel_type_generic,
+           count(*) FILTER (WHERE commercial_market IS NULL) AS commercial_market,
+           count(*) FILTER (WHERE voyage_distance_travelled IS NULL OR isnan(voyage_distance_travelled))
+               AS voyage_distance_travelled,
+           count(*) FILTER (WHERE voyage_speed_average IS NULL OR isnan(voyage_speed_average)) AS voyage_speed_average,
+           count(*) FILTER (WHERE voyage_origin_port IS NULL) AS voyage_origin_port,
+           count(*) FILTER (WHERE remarks IS NULL) AS remarks,
+           count(*) FILTER (WHERE recorded_at IS NULL) AS recorded_at
+    FROM call_records
+),
+long AS (
+    UNPIVOT counts
+    ON call_id, imo, berth_name, terminal_name, arrived_at, time_at_berth, time_at_port, vessel_type_generic,
+       commercial_market, voyage_distance_travelled, voyage_speed_average, voyage_origin_port, remarks, recorded_at
+    INTO NAME column_name VALUE missing
+)
+SELECT l.column_name, p.position, l.missing, l.total_rows - l.missing AS present
+FROM long AS l
+JOIN (VALUES ('call_id', 1), ('imo', 2), ('berth_name', 3), ('terminal_name', 4), ('arrived_at', 5),
+             ('time_at_berth', 6), ('time_at_port', 7), ('vessel_type_generic', 8), ('commercial_market', 9),
+             ('voyage_distance_travelled', 10), ('voyage_speed_average', 11), ('voyage_origin_port', 12),
+             ('remarks', 13), ('recorded_at', 14)) AS p(column_name, position)
+  ON l.column_name = p.column_name
+"""

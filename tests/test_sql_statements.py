@@ -16,6 +16,8 @@ CASES = [
     (calls.clean_port_calls, calls.CLEAN_PORT_CALLS_SQL, ["call_id"]),
     (calls.vessel_id_audit, calls.VESSEL_ID_AUDIT_SQL, []),
     (calls.terminal_call_summary, calls.TERMINAL_CALL_SUMMARY_SQL, ["terminal_name"]),
+    (calls.quarantine_port_calls, calls.QUARANTINE_PORT_CALLS_SQL, ["call_id"]),
+    (calls.null_counts, calls.NULL_COUNTS_SQL, ["column_name"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
 ]
 
