@@ -19,6 +19,7 @@ CASES = [
     (calls.quarantine_port_calls, calls.QUARANTINE_PORT_CALLS_SQL, ["call_id"]),
     (calls.null_counts, calls.NULL_COUNTS_SQL, ["column_name"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
+    (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
 ]
 
 
