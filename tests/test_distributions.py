@@ -7,6 +7,8 @@ null and NaN values that must be ignored.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -97,3 +99,23 @@ def test_checked_side_joins_the_same_with_or_without_broadcast(spark, values):
     large = values.join(checked_side(side, max_rows=0), "g").select("k", "g", "top").orderBy("k").collect()
     assert small == large
     assert len(small) == len(_rows())
+
+
+def test_approximate_terminal_quantiles_stay_within_rank_error(spark, odd_dir):
+    from berthwise.plans.distributions import approx_berth_time_quantiles
+
+    got = approx_berth_time_quantiles(spark, odd_dir).toPandas().set_index("terminal_name")
+    raw = pd.read_parquet(f"{odd_dir}/call_records.parquet")
+    cur = raw.sort_values("recorded_at").drop_duplicates("call_id", keep="last")
+    cur = cur[np.isfinite(cur["time_at_berth"].astype(float)) & (cur["time_at_berth"] > 0)]
+    assert sorted(got.index) == sorted(cur["terminal_name"].unique())
+    for t, part in cur.groupby("terminal_name"):
+        xs = np.sort(part["time_at_berth"].to_numpy(dtype=float))
+        n = len(xs)
+        assert got.loc[t, "n"] == n
+        for name, q in (("q50", 0.5), ("q90", 0.9), ("q99", 0.99)):
+            v = got.loc[t, name]
+            assert v in set(xs), (t, name)
+            target = math.ceil(q * n)
+            lo, hi = np.searchsorted(xs, v, "left") + 1, np.searchsorted(xs, v, "right")
+            assert lo - 0.01 * n <= target + 1e-9 and target - 1e-9 <= hi + 0.01 * n, (t, name)
