@@ -6,6 +6,11 @@ import json
 import math
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -399,3 +404,60 @@ def compare_predictions(spark: SparkSession, data_dir: str, first: int = 20, las
         F.exp("actual").alias("true_value"),
         F.exp("predicted").alias("predicted_value"),
     )
+
+
+# ---------------------------------------------------------------- cross-validation with per-fold encoding
+
+
+def fold_encoded_linear_estimator(features: list[str] = FEATURES, categorical: list[str] = fx.CATEGORICAL) -> Pipeline:
+    """Encode, assemble, scale and fit least squares as one MLlib estimator.
+
+    Categories get codes in ascending binary order of the values the estimator is
+    fitted on; values it never saw get the next code, as the stored codebook does.
+    Scaling does not change an unpenalised fit's predictions, but fitting it
+    inside the estimator keeps every statistic to the rows being fitted.
+    """
+    coded = {c: f"_code_{c}" for c in categorical if c in features}
+    indexer = StringIndexer(
+        inputCols=list(coded), outputCols=list(coded.values()), stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
+    assembler = VectorAssembler(inputCols=[coded.get(f, f) for f in features], outputCol="_raw", handleInvalid="error")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True)
+    regression = LinearRegression(
+        featuresCol="_scaled", labelCol=TARGET, solver="normal", regParam=0.0, fitIntercept=True, standardization=False
+    )
+    return Pipeline(stages=[indexer, assembler, scaler, regression])
+
+
+def cross_validate_fold_encoded(md: ModellingData, parallelism: int = fx.FOLDS) -> tuple[float, float, int]:
+    """(mean fold R2, hold-out R2 of the refit on all training rows, training rows).
+
+    The encoder and scaler are refitted in every fold, so a held-out fold is coded
+    only by what the other folds contain. Folds are the seeded hash folds of the
+    training rows, passed to the cross-validator as a column, so the result does
+    not depend on partitioning. The folds are fitted concurrently.
+    """
+    text = md.table.select("call_id", *fx.CATEGORICAL)
+    rows = md.frame.drop(*fx.CATEGORICAL).join(text, "call_id")
+    train = rows.join(md.folds, "call_id")
+    test = rows.join(md.split.where(F.col("split") == "test"), "call_id")
+    evaluator = RegressionEvaluator(labelCol=TARGET, predictionCol="prediction", metricName="r2")
+    validator = CrossValidator(
+        estimator=fold_encoded_linear_estimator(),
+        estimatorParamMaps=ParamGridBuilder().build(),
+        evaluator=evaluator,
+        numFolds=fx.FOLDS,
+        foldCol="fold",
+        parallelism=parallelism,
+    )
+    model = validator.fit(train)
+    holdout = evaluator.evaluate(model.bestModel.transform(test))
+    return float(model.avgMetrics[0]), float(holdout), train.count()
+
+
+def cross_validate_fold_encoded_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold R2 of least squares with encoders fitted inside each fold, and its hold-out R2."""
+    mean_r2, holdout_r2, rows = cross_validate_fold_encoded(modelling_data(spark, data_dir))
+    return spark.createDataFrame(
+        [(fx.FOLDS, rows, mean_r2, holdout_r2)], "folds int, rows bigint, mean_cv_r2 double, holdout_r2 double"
+    )
