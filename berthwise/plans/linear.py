@@ -6,6 +6,7 @@ import json
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -439,7 +440,8 @@ def cross_validate_fold_encoded(md: ModellingData, parallelism: int = fx.FOLDS)
     """
     text = md.table.select("call_id", *fx.CATEGORICAL)
     rows = md.frame.drop(*fx.CATEGORICAL).join(text, "call_id")
-    train = rows.join(md.folds, "call_id")
+    # every fold filters the same joined rows, so they are joined once and kept
+    train = rows.join(md.folds, "call_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.join(md.split.where(F.col("split") == "test"), "call_id")
     evaluator = RegressionEvaluator(labelCol=TARGET, predictionCol="prediction", metricName="r2")
     validator = CrossValidator(
@@ -452,7 +454,9 @@ def cross_validate_fold_encoded(md: ModellingData, parallelism: int = fx.FOLDS)
     )
     model = validator.fit(train)
     holdout = evaluator.evaluate(model.bestModel.transform(test))
-    return float(model.avgMetrics[0]), float(holdout), train.count()
+    rows_fitted = train.count()
+    train.unpersist()
+    return float(model.avgMetrics[0]), float(holdout), rows_fitted
 
 
 def cross_validate_fold_encoded_linear(spark: SparkSession, data_dir: str) -> DataFrame:
