@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions
+from berthwise.plans import calls, distributions, occupancy
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -20,11 +20,14 @@ CASES = [
     (calls.null_counts, calls.NULL_COUNTS_SQL, ["column_name"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
+    (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
 ]
 
 
 def _duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
+    # clock hours are those of UTC, the session time zone of the tests
+    con.execute("SET TimeZone = 'UTC'")
     for name in ("call_records", "terminal_sheet", "vessel_particulars"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con.execute(sql).df()
