@@ -47,8 +47,18 @@ def current_calls(records: DataFrame) -> DataFrame:
     return latest_per_key(records, CALL_KEY, CALL_ORDER)
 
 
-def current_calls_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_calls(tables.call_records(spark, data_dir))
+def current_calls_from(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current calls of the stored feed, optionally with only ``columns`` besides key and version.
+
+    Versions equal in call_id and recorded_at are copies, so selecting the newest
+    version over fewer columns gives the same rows, and the scan reads only those
+    columns instead of the whole feed (the free-text remarks included).
+    """
+    records = tables.call_records(spark, data_dir)
+    if columns is not None:
+        keep = [*CALL_KEY, *CALL_ORDER]
+        records = records.select(*keep, *[c for c in columns if c not in keep])
+    return current_calls(records)
 
 
 def current_calls_table(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -204,7 +214,7 @@ def describe_table(df: DataFrame) -> DataFrame:
 
 def terminal_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current calls per terminal with the terminal sheet's facts (full outer match on the name)."""
-    calls = current_calls_from(spark, data_dir)
+    calls = current_calls_from(spark, data_dir, ["terminal_name", "berth_name", "time_at_berth"])
     per_terminal = calls.groupBy("terminal_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_distinct("berth_name").alias("berths_used"),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise.plans import calls as calls_plan
-from berthwise.sources import tables
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -53,15 +52,9 @@ def hourly_occupancy(intervals: DataFrame) -> DataFrame:
 
 
 def berth_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly ships alongside and ship-hours per berth over the current calls.
-
-    Versions of a call with the same ``recorded_at`` are copies, so the newest
-    version is taken over the few columns needed here, and the scan reads only those.
-    """
-    records = tables.call_records(spark, data_dir).select(
-        "call_id", "recorded_at", "terminal_name", "berth_name", "arrived_at", "time_at_berth"
-    )
-    return hourly_occupancy(alongside_intervals(calls_plan.current_calls(records)))
+    """Hourly ships alongside and ship-hours per berth over the current calls, reading only the columns used."""
+    calls = calls_plan.current_calls_from(spark, data_dir, ["terminal_name", "berth_name", "arrived_at", "time_at_berth"])
+    return hourly_occupancy(alongside_intervals(calls))
 
 
 # The hourly occupancy of every berth over current calls, stated in SQL over the stored tables.

@@ -17,6 +17,7 @@ from berthwise.functions.text import (
     strip_text,
 )
 from berthwise.operators.latest import latest_per_key
+from berthwise.operators.sides import checked_side
 from berthwise.operators.store import VersionedTable, upsert_latest
 from berthwise.plans import calls as calls_plan
 from berthwise.session import state_path
@@ -185,8 +186,10 @@ def build_vessel_requests(
 def count_listed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per normalised listed id, ranked by count with ties sharing the lowest rank.
 
-    The ranking window runs over the grouped counts (one row per distinct id),
-    never over the raw list.
+    An id's rank is one plus the number of ids listed more often. It is computed
+    on the table of distinct counts, which has at most about sqrt(2 * rows)
+    entries because those counts sum to the row count, and joined back to the ids;
+    no step orders the ids themselves in one task.
     """
     ids = tables.vessel_ids(spark, data_dir)
     keyed = ids.select(
@@ -195,12 +198,15 @@ def count_listed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("imo_text")
     )
     counted = keyed.groupBy("imo_text").agg(F.count(F.lit(1)).alias("listed"))
-    return counted.withColumn("rank", F.rank().over(Window.orderBy(F.desc("listed"))).cast("int"))
+    levels = counted.groupBy("listed").agg(F.count(F.lit(1)).alias("_ids"))
+    more_often = F.sum("_ids").over(Window.orderBy(F.desc("listed")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = levels.select("listed", (F.coalesce(more_often, F.lit(0)) + 1).cast("int").alias("rank"))
+    return counted.join(checked_side(ranks), "listed").select("imo_text", "listed", "rank")
 
 
 def vessel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per called vessel: current calls, and whether particulars and a fetched page exist."""
-    calls = calls_plan.current_calls_from(spark, data_dir)
+    calls = calls_plan.current_calls_from(spark, data_dir, ["imo"])
     per_vessel = (
         calls.where(F.col("imo").isNotNull() & (F.col("imo") != 0))
         .groupBy("imo")

@@ -69,3 +69,12 @@ def test_request_dates_sixteen_days_per_location(spark, odd_dir):
     got = weather.weather_request_dates(spark, odd_dir).toPandas()
     counts = got.groupby("location")["day"].nunique()
     assert (counts == 16).all()
+
+
+def test_listed_vessel_ranks_share_the_lowest_rank(spark, odd_dir):
+    got = vessels.count_listed_vessels(spark, odd_dir).toPandas()
+    raw = pd.read_parquet(os.path.join(odd_dir, "vessel_ids.parquet"))
+    assert int(got["listed"].sum()) == len(raw)
+    assert got["imo_text"].is_unique
+    want = got["listed"].rank(method="min", ascending=False).astype(int)
+    assert got["rank"].tolist() == want.tolist()
