@@ -119,3 +119,19 @@ def test_approximate_terminal_quantiles_stay_within_rank_error(spark, odd_dir):
             target = math.ceil(q * n)
             lo, hi = np.searchsorted(xs, v, "left") + 1, np.searchsorted(xs, v, "right")
             assert lo - 0.01 * n <= target + 1e-9 and target - 1e-9 <= hi + 0.01 * n, (t, name)
+
+
+def test_interaction_grid_matches_numpy(spark, odd_dir):
+    from berthwise.plans.distributions import profile_interactions
+
+    bins = 20
+    got = profile_interactions(spark, odd_dir, bins).toPandas().sort_values(["bin_x", "bin_y"])
+    raw = pd.read_parquet(f"{odd_dir}/call_records.parquet")
+    cur = raw.sort_values("recorded_at").drop_duplicates("call_id", keep="last")
+    x, y = cur["time_at_berth"].to_numpy(dtype=float), cur["time_at_port"].to_numpy(dtype=float)
+    ok = np.isfinite(x) & np.isfinite(y)
+    want, xe, ye = np.histogram2d(x[ok], y[ok], bins=bins, range=[[x[ok].min(), x[ok].max()], [y[ok].min(), y[ok].max()]])
+    assert len(got) == bins * bins
+    assert got["rows"].to_numpy().reshape(bins, bins).tolist() == want.astype(int).tolist()
+    np.testing.assert_allclose(got["x_low"].to_numpy().reshape(bins, bins)[:, 0], xe[:-1], rtol=1e-12)
+    np.testing.assert_allclose(got["y_high"].to_numpy().reshape(bins, bins)[0, :], ye[1:], rtol=1e-12)

@@ -78,3 +78,20 @@ def test_listed_vessel_ranks_share_the_lowest_rank(spark, odd_dir):
     assert got["imo_text"].is_unique
     want = got["listed"].rank(method="min", ascending=False).astype(int)
     assert got["rank"].tolist() == want.tolist()
+
+
+def test_vessel_coverage_matches_pandas(spark, odd_dir):
+    got = vessels.vessel_coverage(spark, odd_dir).toPandas().set_index("imo")
+    calls = pd.read_parquet(os.path.join(odd_dir, "call_records.parquet"))
+    cur = calls.sort_values("recorded_at").drop_duplicates("call_id", keep="last")
+    cur = cur[cur["imo"].notna() & (cur["imo"] != 0)]
+    per = cur.groupby("imo").size()
+    particulars = set(pd.read_parquet(os.path.join(odd_dir, "vessel_particulars.parquet"))["imo_number"].dropna())
+    pages_raw = pd.read_parquet(os.path.join(odd_dir, "vessel_pages.parquet"))
+    keys = pages_raw.loc[pages_raw["status"] == 200, "imo"].astype(str).str.strip().str.replace(r"\.0$", "", regex=True)
+    assert sorted(got.index) == sorted(int(i) for i in per.index)
+    for imo, n in per.items():
+        row = got.loc[int(imo)]
+        assert row["calls"] == n
+        assert bool(row["has_particulars"]) == (int(imo) in particulars)
+        assert bool(row["has_page"]) == (str(int(imo)) in set(keys))
