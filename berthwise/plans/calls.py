@@ -62,7 +62,7 @@ def current_calls_from(spark: SparkSession, data_dir: str, columns: list[str] |
 
 
 def current_calls_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return VersionedTable(spark, state_path(spark, data_dir, "current_port_calls"))
+    return VersionedTable(spark, state_path(spark, data_dir, "current_port_calls"), CALL_KEY)
 
 
 def current_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:

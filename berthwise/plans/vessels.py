@@ -236,7 +236,7 @@ def vessel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return VersionedTable(spark, state_path(spark, data_dir, "vessel_registry"))
+    return VersionedTable(spark, state_path(spark, data_dir, "vessel_registry"), ["imo_number"])
 
 
 REGISTRY = T.StructType(

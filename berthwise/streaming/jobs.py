@@ -65,6 +65,19 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], check
     return query
 
 
+# keys the streamed tables are bucketed by, so each batch rewrites only the buckets it touches;
+# the per-day table (one row per terminal and day) and the reject tables are small and stay whole
+TABLE_KEYS = {
+    "current": CALL_KEY,
+    "scores": ["call_id"],
+    "quarantine": ["call_id"],
+    "flat": ["response_id"],
+    "rejects": [],
+    "cells": ["page_id"],
+    "registry": ["imo_number"],
+}
+
+
 class StreamState:
     """Folders of one streaming job: its checkpoint and its output tables."""
 
@@ -77,7 +90,7 @@ class StreamState:
         return f"{self.root}/checkpoint"
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+        return VersionedTable(self.spark, f"{self.root}/{name}", TABLE_KEYS.get(name))
 
 
 def stream_state(spark: SparkSession, data_dir: str, job: str) -> StreamState:
