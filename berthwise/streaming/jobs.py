@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berthwise.operators.latest import latest_per_key
-from berthwise.operators.store import VersionedTable, replace_groups, upsert_latest
+from berthwise.operators.store import VersionedTable, replace_groups, rows_for, upsert_latest
 from berthwise.plans import calls as calls_plan
 from berthwise.plans import pages as pages_plan
 from berthwise.plans import vessels as vessels_plan
@@ -143,11 +143,11 @@ def keep_daily_berth_time(spark: SparkSession, source: str, state: StreamState,
     keys = ["terminal_name", "day"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = current.read(tables.CALL_RECORDS)
         incoming = latest_per_key(batch, CALL_KEY, CALL_ORDER)
         groups = incoming.select("terminal_name", F.to_date("arrived_at").alias("day"))
-        if before is not None:
-            left = before.join(incoming.select(*CALL_KEY), CALL_KEY, "left_semi")
+        # the stored versions of the batch's calls: only their buckets are read
+        left = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
+        if left is not None:
             groups = groups.unionByName(left.select("terminal_name", F.to_date("arrived_at").alias("day")))
         groups = groups.distinct().cache()
         merged = upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
@@ -262,8 +262,9 @@ def keep_call_scores(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_per_key(batch, CALL_KEY, CALL_ORDER)
-        merged = upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
-        changed = merged.join(incoming.select(*CALL_KEY, *CALL_ORDER), CALL_KEY + CALL_ORDER, "left_semi").cache()
+        upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
+        # calls whose newest version came in this batch, read from their buckets only
+        changed = rows_for(current, incoming, CALL_KEY + CALL_ORDER, tables.CALL_RECORDS).cache()
         table = vessels_plan.modelling_table(calls_plan.clean_calls(changed), typed)
         scored = score_calls(table, model, book).join(changed.select("call_id", "recorded_at"), "call_id")
         scored = scored.cache()
