@@ -349,3 +349,52 @@ def export_modelling_table(spark: SparkSession, data_dir: str, table: DataFrame)
     out = state_path(spark, data_dir, "exports", "modelling_table")
     write_csv(table, out)
     return out
+
+
+# ---------------------------------------------------------------- SQL statements of the joins above
+
+JOIN_CALLS_TO_VESSELS_RAW_SQL = (
+    """
+SELECT c.call_id, c.imo, v.imo_number, c.berth_name, c.time_at_berth, v.flag, v.gross_tonnage, v.extracted_at
+FROM ("""
+    + calls_plan.CLEAN_PORT_CALLS_SQL
+    + """) AS c
+JOIN vessel_particulars AS v ON c.imo = v.imo_number
+"""
+)
+
+# The Unicode White_Space characters, which the key normalisation strips from both ends:
+# tab to carriage return, space, next line, no-break space, ogham space mark, en quad to
+# hair space, line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+VESSEL_COVERAGE_SQL = (
+    """
+WITH current_calls AS ("""
+    + calls_plan.CURRENT_PORT_CALLS_SQL
+    + """),
+per_vessel AS (
+    SELECT imo, count(*) AS calls
+    FROM current_calls
+    WHERE imo IS NOT NULL AND imo <> 0
+    GROUP BY imo
+),
+page_keys AS (
+    SELECT DISTINCT regexp_replace(
+               regexp_replace(imo, '^"""
+    + UNICODE_SPACE_CLASS
+    + "+|"
+    + UNICODE_SPACE_CLASS
+    + """+$', '', 'g'),
+               '\\.0$', '') AS key_text
+    FROM vessel_pages
+    WHERE status = 200
+)
+SELECT p.imo,
+       p.calls,
+       EXISTS (SELECT 1 FROM vessel_particulars AS v WHERE v.imo_number = p.imo) AS has_particulars,
+       EXISTS (SELECT 1 FROM page_keys AS k WHERE k.key_text = CAST(p.imo AS VARCHAR)) AS has_page
+FROM per_vessel AS p
+"""
+)

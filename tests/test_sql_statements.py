@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, occupancy
+from berthwise.plans import calls, distributions, occupancy, vessels
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -21,6 +21,12 @@ CASES = [
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
+    (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
+    (
+        vessels.join_calls_to_vessels_raw,
+        vessels.JOIN_CALLS_TO_VESSELS_RAW_SQL,
+        ["call_id", "imo", "imo_number", "berth_name", "time_at_berth", "flag", "gross_tonnage", "extracted_at"],
+    ),
 ]
 
 
@@ -28,7 +34,7 @@ def _duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     # clock hours are those of UTC, the session time zone of the tests
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("call_records", "terminal_sheet", "vessel_particulars"):
+    for name in ("call_records", "terminal_sheet", "vessel_particulars", "vessel_pages"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con.execute(sql).df()
 
