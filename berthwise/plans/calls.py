@@ -354,3 +354,38 @@ JOIN (VALUES ('call_id', 1), ('imo', 2), ('berth_name', 3), ('terminal_name', 4)
              ('remarks', 13), ('recorded_at', 14)) AS p(column_name, position)
   ON l.column_name = p.column_name
 """
+
+TABLE_INFO_SQL = """
+WITH counts AS (
+    SELECT count(*) AS rows,
+           count(call_id) AS call_id, count(imo) AS imo, count(berth_name) AS berth_name,
+           count(terminal_name) AS terminal_name, count(arrived_at) AS arrived_at,
+           count(time_at_berth) AS time_at_berth, count(time_at_port) AS time_at_port,
+           count(vessel_type_generic) AS vessel_type_generic, count(commercial_market) AS commercial_market,
+           count(voyage_distance_travelled) AS voyage_distance_travelled,
+           count(voyage_speed_average) AS voyage_speed_average, count(voyage_origin_port) AS voyage_origin_port,
+           count(remarks) AS remarks, count(recorded_at) AS recorded_at
+    FROM call_records
+),
+long AS (
+    UNPIVOT counts
+    ON call_id, imo, berth_name, terminal_name, arrived_at, time_at_berth, time_at_port, vessel_type_generic,
+       commercial_market, voyage_distance_travelled, voyage_speed_average, voyage_origin_port, remarks, recorded_at
+    INTO NAME column_name VALUE non_null
+)
+SELECT l.column_name,
+       CAST(c.ordinal_position AS INTEGER) AS position,
+       CASE c.data_type
+           WHEN 'BIGINT' THEN 'bigint'
+           WHEN 'INTEGER' THEN 'int'
+           WHEN 'DOUBLE' THEN 'double'
+           WHEN 'VARCHAR' THEN 'string'
+           WHEN 'TIMESTAMP' THEN 'timestamp'
+           WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+       END AS data_type,
+       l.non_null,
+       l.rows
+FROM long AS l
+JOIN information_schema.columns AS c
+  ON c.table_name = 'call_records' AND c.column_name = l.column_name
+"""

@@ -18,6 +18,7 @@ CASES = [
     (calls.terminal_call_summary, calls.TERMINAL_CALL_SUMMARY_SQL, ["terminal_name"]),
     (calls.quarantine_port_calls, calls.QUARANTINE_PORT_CALLS_SQL, ["call_id"]),
     (calls.null_counts, calls.NULL_COUNTS_SQL, ["column_name"]),
+    (calls.table_info, calls.TABLE_INFO_SQL, ["column_name"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
