@@ -398,3 +398,55 @@ SELECT p.imo,
 FROM per_vessel AS p
 """
 )
+
+# listed ids with their key text: edge whitespace and one trailing '.0' removed, and
+# whether that text is a vessel number (one to nine digits)
+_NORMALISED_IDS_SQL = (
+    """
+SELECT imo AS raw, key_text, regexp_full_match(key_text, '[0-9]{1,9}') AS is_number
+FROM (
+    SELECT imo,
+           regexp_replace(
+               regexp_replace(imo, '^"""
+    + UNICODE_SPACE_CLASS
+    + "+|"
+    + UNICODE_SPACE_CLASS
+    + """+$', '', 'g'),
+               '\\.0$', '') AS key_text
+    FROM vessel_ids
+)
+"""
+)
+
+COUNT_LISTED_VESSELS_SQL = (
+    """
+WITH keyed AS (
+    SELECT CASE WHEN is_number THEN key_text ELSE raw END AS imo_text
+    FROM ("""
+    + _NORMALISED_IDS_SQL
+    + """)
+),
+counted AS (
+    SELECT imo_text, count(*) AS listed FROM keyed GROUP BY imo_text
+)
+SELECT imo_text, listed, CAST(rank() OVER (ORDER BY listed DESC) AS INTEGER) AS rank
+FROM counted
+"""
+)
+
+BUILD_VESSEL_REQUESTS_SQL = (
+    """
+WITH numbers AS (
+    SELECT CAST(key_text AS BIGINT) AS imo
+    FROM ("""
+    + _NORMALISED_IDS_SQL
+    + """)
+    WHERE is_number
+)
+SELECT imo, replace('"""
+    + DEFAULT_URL_TEMPLATE
+    + """', '{imo}', CAST(imo AS VARCHAR)) AS url, count(*) AS listed
+FROM numbers
+GROUP BY imo
+"""
+)

@@ -23,6 +23,8 @@ CASES = [
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
     (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
+    (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
+    (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
         vessels.join_calls_to_vessels_raw,
         vessels.JOIN_CALLS_TO_VESSELS_RAW_SQL,
@@ -35,7 +37,7 @@ def _duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     # clock hours are those of UTC, the session time zone of the tests
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("call_records", "terminal_sheet", "vessel_particulars", "vessel_pages"):
+    for name in ("call_records", "terminal_sheet", "vessel_particulars", "vessel_pages", "vessel_ids"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con.execute(sql).df()
 
@@ -62,3 +64,34 @@ def test_job_equals_its_sql(spark, request, which, job, sql, keys):
     folder = request.getfixturevalue(which)
     got = job(spark, folder).toPandas()
     _same(got, _duck(folder, sql), keys)
+
+
+@pytest.mark.parametrize(
+    "job,sql,keys",
+    [
+        (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
+        (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
+    ],
+    ids=["count_listed_vessels", "build_vessel_requests"],
+)
+def test_id_statements_on_odd_ids(spark, scratch, job, sql, keys):
+    # made-up listed ids: Unicode edge spaces, float leftovers, leading zeros, too many digits, text and nulls
+    ids = [
+        "\u00a01000021\u3000",
+        "\t9502714.0\n",
+        "9502714",
+        "0009502714",
+        "00042",
+        " 42 ",
+        "12.0.0",
+        "abc",
+        None,
+        None,
+        "1234567890",
+        "1000241.0",
+        " 1000241 ",
+    ]
+    pd.DataFrame({"imo": pd.Series(ids, dtype="object")}).to_parquet(os.path.join(scratch, "vessel_ids.parquet"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW vessel_ids AS SELECT * FROM read_parquet('{os.path.join(scratch, 'vessel_ids.parquet')}')")
+    _same(job(spark, scratch).toPandas(), con.execute(sql).df(), keys)
