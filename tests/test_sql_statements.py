@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, occupancy, vessels
+from berthwise.plans import calls, distributions, occupancy, profiling, vessels
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -19,6 +19,7 @@ CASES = [
     (calls.quarantine_port_calls, calls.QUARANTINE_PORT_CALLS_SQL, ["call_id"]),
     (calls.null_counts, calls.NULL_COUNTS_SQL, ["column_name"]),
     (calls.table_info, calls.TABLE_INFO_SQL, ["column_name"]),
+    (profiling.profile_duplicates, profiling.PROFILE_DUPLICATES_SQL, ["call_id", "recorded_at"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
