@@ -450,3 +450,37 @@ FROM numbers
 GROUP BY imo
 """
 )
+
+
+def _strip_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$', '', 'g')"
+
+
+def _measure_sql(column: str) -> str:
+    # strip, drop ',' separators, then a trailing unit 't' or 'm' written after whitespace
+    text = f"regexp_replace(regexp_replace({_strip_sql(column)}, ',', '', 'g'), '{UNICODE_SPACE_CLASS}+[tm]$', '')"
+    decimal = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def _whole_sql(column: str) -> str:
+    d = _measure_sql(column)
+    return f"CASE WHEN ({d}) = floor({d}) AND abs({d}) < 9.0e18 THEN CAST({d} AS BIGINT) END"
+
+
+TYPED_VESSEL_PARTICULARS_SQL = f"""
+SELECT imo_number,
+       {_strip_sql("vessel_name")} AS vessel_name,
+       {_strip_sql("flag")} AS flag,
+       {_whole_sql("year_of_build")} AS year_of_build,
+       {_measure_sql("gross_tonnage")} AS gross_tonnage,
+       {_measure_sql("deadweight")} AS deadweight,
+       {_measure_sql("length")} AS length,
+       {_measure_sql("breadth")} AS breadth,
+       extracted_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY imo_number ORDER BY extracted_at DESC) AS version_rank
+    FROM vessel_particulars
+)
+WHERE version_rank = 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
     (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
+    (vessels.typed_vessel_particulars, vessels.TYPED_VESSEL_PARTICULARS_SQL, ["imo_number"]),
     (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
@@ -96,3 +97,31 @@ def test_id_statements_on_odd_ids(spark, scratch, job, sql, keys):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW vessel_ids AS SELECT * FROM read_parquet('{os.path.join(scratch, 'vessel_ids.parquet')}')")
     _same(job(spark, scratch).toPandas(), con.execute(sql).df(), keys)
+
+
+def test_typed_particulars_statement_on_odd_text(spark, scratch):
+    # made-up scraped particulars: units after no-break spaces, separators, dashes, exponents and fractions
+    measures = ["12,345\u00a0t", "-", "", "\u00a0199.5\u00a0m", "1.5e3", "abc", "12 tons", "7m", ".5", None, "+3.", "1,2,3"]
+    years = ["2001", "2001.0", "2001.5", " 1999 ", "-", None, "19 99", "2e3", "abc", "", "1800", "0"]
+    n = len(measures)
+    frame = pd.DataFrame(
+        {
+            "imo_number": pd.Series([1, 1] + list(range(2, n)), dtype="int64"),
+            "vessel_name": ["\u00a0Name\u3000", "Old", *[f"\tShip {i}" for i in range(2, n)]],
+            "flag": ["PANAMA", "Panama", *[" Malta " for _ in range(2, n)]],
+            "year_of_build": years,
+            "gross_tonnage": measures,
+            "deadweight": list(reversed(measures)),
+            "length": measures,
+            "breadth": years,
+            "extracted_at": pd.to_datetime(["2024-02-01", "2024-01-01", *["2024-03-01"] * (n - 2)], utc=True),
+        }
+    )
+    frame.to_parquet(os.path.join(scratch, "vessel_particulars.parquet"), coerce_timestamps="us")
+    con = duckdb.connect()
+    con.execute(
+        f"CREATE VIEW vessel_particulars AS SELECT * FROM read_parquet('{os.path.join(scratch, 'vessel_particulars.parquet')}')"
+    )
+    got = vessels.typed_vessel_particulars(spark, scratch).toPandas()
+    _same(got, con.execute(vessels.TYPED_VESSEL_PARTICULARS_SQL).df(), ["imo_number"])
+    assert len(got) == n - 1
