@@ -248,3 +248,16 @@ def standardize_target(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(m).alias("mean"),
         F.lit(s).alias("deviation"),
     )
+
+
+LABEL_ENCODE_CATEGORIES_SQL = (
+    "\nWITH modelling AS ("
+    + vessels_plan.BUILD_MODELLING_TABLE_SQL
+    + "),\nvalues_per_column AS (\n    "
+    + "\n    UNION\n    ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM modelling" for c in CATEGORICAL)
+    + """
+)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS BIGINT) AS code
+FROM values_per_column
+"""
+)

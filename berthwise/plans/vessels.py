@@ -484,3 +484,17 @@ FROM (
 )
 WHERE version_rank = 1
 """
+
+_VESSEL_SIDE = {"year_of_build", "flag", "gross_tonnage", "deadweight", "length", "breadth"}
+
+BUILD_MODELLING_TABLE_SQL = (
+    "\nSELECT c.call_id,\n       "
+    + ",\n       ".join(("t." if c in _VESSEL_SIDE else "c.") + c for c in MODELLING_COLUMNS)
+    + "\nFROM ("
+    + calls_plan.CLEAN_PORT_CALLS_SQL
+    + ") AS c\nJOIN ("
+    + TYPED_VESSEL_PARTICULARS_SQL
+    + ") AS t ON c.imo = t.imo_number\nWHERE c.call_id IS NOT NULL\n  AND "
+    + "\n  AND ".join(("t." if c in _VESSEL_SIDE else "c.") + c + " IS NOT NULL" for c in MODELLING_COLUMNS)
+    + "\n"
+)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, occupancy, profiling, vessels
+from berthwise.plans import calls, distributions, features, occupancy, profiling, vessels
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -25,6 +25,8 @@ CASES = [
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
     (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
     (vessels.typed_vessel_particulars, vessels.TYPED_VESSEL_PARTICULARS_SQL, ["imo_number"]),
+    (vessels.build_modelling_table, vessels.BUILD_MODELLING_TABLE_SQL, ["call_id"]),
+    (features.label_encode_categories, features.LABEL_ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
     (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
