@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, features, occupancy, profiling, vessels
+from berthwise.plans import calls, distributions, features, occupancy, profiling, vessels, weather
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -28,6 +28,9 @@ CASES = [
     (vessels.build_modelling_table, vessels.BUILD_MODELLING_TABLE_SQL, ["call_id"]),
     (features.label_encode_categories, features.LABEL_ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
     (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
+    (weather.flatten_weather_responses, weather.FLATTEN_WEATHER_RESPONSES_SQL, ["response_id"]),
+    (weather.weather_response_rejects, weather.WEATHER_RESPONSE_REJECTS_SQL, ["response_id"]),
+    (weather.weather_request_dates, weather.WEATHER_REQUEST_DATES_SQL, ["location", "day"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
         vessels.join_calls_to_vessels_raw,
@@ -41,7 +44,7 @@ def _duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     # clock hours are those of UTC, the session time zone of the tests
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("call_records", "terminal_sheet", "vessel_particulars", "vessel_pages", "vessel_ids"):
+    for name in ("call_records", "terminal_sheet", "vessel_particulars", "vessel_pages", "vessel_ids", "weather_responses"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con.execute(sql).df()
 
@@ -127,3 +130,50 @@ def test_typed_particulars_statement_on_odd_text(spark, scratch):
     got = vessels.typed_vessel_particulars(spark, scratch).toPandas()
     _same(got, con.execute(vessels.TYPED_VESSEL_PARTICULARS_SQL).df(), ["imo_number"])
     assert len(got) == n - 1
+
+
+def test_weather_statements_on_odd_bodies(spark, scratch):
+    # made-up service replies: numbers as text, fractional and negative humidity, wrong kinds, bad JSON
+    good = '"wind": {"speed": 1.5}, "weather": [{"description": "mist"}, {"description": "rain"}]'
+    bodies = [
+        '{"main": {"temp": 280.1, "humidity": 50.7}, ' + good + "}",
+        '{"main": {"temp": "280", "humidity": 50}, ' + good + "}",
+        '{"main": {"temp": 1e2, "humidity": -0.5}, ' + good + "}",
+        '{"main": {"temp": 280, "humidity": "high"}, ' + good + "}",
+        '{"main": null, ' + good + "}",
+        '{"main": {"temp": 280, "humidity": 40}, "wind": 3, "weather": [{"description": "x"}]}',
+        '{"main": {"temp": 280, "humidity": 40}, "wind": {"speed": 2}, "weather": []}',
+        '{"main": {"temp": 280, "humidity": 40}, "wind": {"speed": 2}, "weather": [{"description": 5}]}',
+        '{"main": {"temp": 280, "humidity": 40}, "wind": {"speed": 2}, "weather": {"description": "x"}}',
+        "[1, 2]",
+        "not json",
+        "",
+        None,
+        '{"main": {"temp": 280, "humidity": 40}}',
+        None,
+    ]
+    n = len(bodies)
+    status = [200] * 13 + [503, None]
+    frame = pd.DataFrame(
+        {
+            "response_id": pd.Series(range(1, n + 1), dtype="int64"),
+            "location": ["north-quay"] * (n - 1) + [None],
+            "request_date": [pd.Timestamp("2024-05-01").date()] * n,
+            "requested_at": pd.to_datetime(["2024-04-20"] * n, utc=True),
+            "status": pd.array(status, dtype="Int32"),
+            "body": pd.Series(bodies, dtype="object"),
+            "error": pd.Series([None] * (n - 1) + ["Read timed out"], dtype="object"),
+        }
+    )
+    frame.to_parquet(os.path.join(scratch, "weather_responses.parquet"), coerce_timestamps="us")
+    con = duckdb.connect()
+    con.execute(
+        f"CREATE VIEW weather_responses AS SELECT * FROM read_parquet('{os.path.join(scratch, 'weather_responses.parquet')}')"
+    )
+    usable = weather.flatten_weather_responses(spark, scratch).toPandas()
+    rejects = weather.weather_response_rejects(spark, scratch).toPandas()
+    _same(usable, con.execute(weather.FLATTEN_WEATHER_RESPONSES_SQL).df(), ["response_id"])
+    _same(rejects, con.execute(weather.WEATHER_RESPONSE_REJECTS_SQL).df(), ["response_id"])
+    assert sorted(usable["response_id"]) == [1, 3]
+    assert list(usable.sort_values("response_id")["humidity"]) == [50, 0]
+    assert len(usable) + len(rejects) == n
