@@ -31,6 +31,7 @@ CASES = [
     (weather.flatten_weather_responses, weather.FLATTEN_WEATHER_RESPONSES_SQL, ["response_id"]),
     (weather.weather_response_rejects, weather.WEATHER_RESPONSE_REJECTS_SQL, ["response_id"]),
     (weather.weather_request_dates, weather.WEATHER_REQUEST_DATES_SQL, ["location", "day"]),
+    (weather.daily_weather, weather.DAILY_WEATHER_SQL, ["location", "request_date"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
         vessels.join_calls_to_vessels_raw,
@@ -177,3 +178,39 @@ def test_weather_statements_on_odd_bodies(spark, scratch):
     assert sorted(usable["response_id"]) == [1, 3]
     assert list(usable.sort_values("response_id")["humidity"]) == [50, 0]
     assert len(usable) + len(rejects) == n
+
+
+def test_daily_weather_statement_on_ties_and_null_locations(spark, scratch):
+    # made-up replies: two share the newest request time, one has no location, one is unusable
+    def body(temp):
+        return '{"main": {"temp": %s, "humidity": 40}, "wind": {"speed": 2}, "weather": [{"description": "fog"}]}' % temp
+
+    rows = [
+        (1, "north-quay", "2024-05-01", "2024-04-20 10:00", 200, body(280)),
+        (2, "north-quay", "2024-05-01", "2024-04-21 10:00", 200, body(281)),
+        (3, "north-quay", "2024-05-01", "2024-04-21 10:00", 200, body(282)),
+        (4, "north-quay", "2024-05-01", "2024-04-22 10:00", 500, None),
+        (5, None, "2024-05-01", "2024-04-20 10:00", 200, body(283)),
+        (6, None, "2024-05-01", "2024-04-19 10:00", 200, body(284)),
+        (7, "south-pier", "2024-05-02", "2024-04-20 10:00", 200, body(285)),
+    ]
+    frame = pd.DataFrame(
+        {
+            "response_id": pd.Series([r[0] for r in rows], dtype="int64"),
+            "location": pd.Series([r[1] for r in rows], dtype="object"),
+            "request_date": [pd.Timestamp(r[2]).date() for r in rows],
+            "requested_at": pd.to_datetime([r[3] for r in rows], utc=True),
+            "status": pd.array([r[4] for r in rows], dtype="Int32"),
+            "body": pd.Series([r[5] for r in rows], dtype="object"),
+            "error": pd.Series([None] * len(rows), dtype="object"),
+        }
+    )
+    frame.to_parquet(os.path.join(scratch, "weather_responses.parquet"), coerce_timestamps="us")
+    con = duckdb.connect()
+    con.execute(
+        f"CREATE VIEW weather_responses AS SELECT * FROM read_parquet('{os.path.join(scratch, 'weather_responses.parquet')}')"
+    )
+    got = weather.daily_weather(spark, scratch).toPandas()
+    _same(got, con.execute(weather.DAILY_WEATHER_SQL).df(), ["location", "request_date"])
+    picked = {(r["location"], r["response_id"], r["responses"]) for _, r in got.iterrows()}
+    assert picked == {("north-quay", 3, 3), (None, 5, 2), ("south-pier", 7, 1)}
