@@ -21,6 +21,8 @@ CASES = [
     (calls.table_info, calls.TABLE_INFO_SQL, ["column_name"]),
     (profiling.profile_duplicates, profiling.PROFILE_DUPLICATES_SQL, ["call_id", "recorded_at"]),
     (profiling.profile_overview, profiling.PROFILE_OVERVIEW_SQL, []),
+    (profiling.profile_values, profiling.PROFILE_VALUES_SQL, ["column_name", "rank"]),
+    (profiling.profile_missingness, profiling.PROFILE_MISSINGNESS_SQL, ["pattern"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
