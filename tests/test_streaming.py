@@ -83,3 +83,27 @@ def test_vessel_page_stream_matches_batch_extraction(spark, odd_dir, scratch):
     registry = vessels.registry_view(state.table("registry").read())
     want = vessels.merge_vessel_particulars(spark, odd_dir)
     assert registry.exceptAll(want).count() == 0 and want.exceptAll(registry).count() == 0
+
+
+def test_score_stream_restarts_to_the_batch_scores(spark, odd_dir, scratch):
+    from berthwise.plans import evaluation, linear
+    from berthwise.plans.modelling import modelling_data
+
+    md = modelling_data(spark, odd_dir)
+    model, book = linear.fitted(md), md.book
+    typed = vessels.typed_particulars_from(spark, odd_dir)
+    records = tables.call_records(spark, odd_dir)
+    source = os.path.join(scratch, "source")
+    state = jobs.StreamState(spark, os.path.join(scratch, "state"))
+    _write_chunks(spark, records, source, 4, 0, 2)
+    jobs.keep_call_scores(spark, source, typed, model, book, state, max_files=1)
+    _write_chunks(spark, records, source, 4, 2, 4)
+    jobs.keep_call_scores(spark, source, typed, model, book, state, max_files=1)
+    got = _sorted(state.table("scores").read(jobs.SCORES), ["call_id"])
+    want = _sorted(evaluation.score_calls(vessels.modelling_table_from(spark, odd_dir), model, book), ["call_id"])
+    assert list(got["call_id"]) == list(want["call_id"])
+    pd.testing.assert_series_equal(got["predicted_log_hours"], want["predicted_log_hours"], check_names=False)
+    # every current call is scored or has a quarantined version (the quarantine keeps failed versions)
+    quarantined = {r["call_id"] for r in state.table("quarantine").read().select("call_id").distinct().collect()}
+    current = {r["call_id"] for r in calls.current_calls(records).select("call_id").collect()}
+    assert set(got["call_id"]) | quarantined == current
