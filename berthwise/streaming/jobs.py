@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berthwise.operators.latest import latest_per_key
-from berthwise.operators.store import VersionedTable, replace_groups, rows_for, upsert_latest
+from berthwise.operators.store import VersionedTable, in_groups, replace_groups, rows_for, upsert_latest
 from berthwise.plans import calls as calls_plan
 from berthwise.plans import pages as pages_plan
 from berthwise.plans import vessels as vessels_plan
@@ -69,6 +69,7 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], check
 # the per-day table (one row per terminal and day) and the reject tables are small and stay whole
 TABLE_KEYS = {
     "current": CALL_KEY,
+    "by_day": ["terminal_name", "day"],
     "scores": ["call_id"],
     "quarantine": ["call_id"],
     "flat": ["response_id"],
@@ -120,6 +121,18 @@ def stream_current_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily berth time per terminal
 
 
+# the per-day index of current calls: the columns the daily figures need
+BY_DAY = T.StructType(
+    [
+        T.StructField("terminal_name", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("call_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("time_at_berth", T.DoubleType()),
+    ]
+)
+
+
 def daily_figures(current: DataFrame) -> DataFrame:
     day = F.to_date(F.col("arrived_at"))
     t = F.col("time_at_berth")
@@ -136,28 +149,48 @@ def keep_daily_berth_time(spark: SparkSession, source: str, state: StreamState,
     """Per batch: merge into the current calls, then recompute only the (terminal, day) groups it touches.
 
     A correction touches both the group its call left and the group it joined,
-    so both are recomputed from the merged current calls.
+    so both are recomputed. The calls of each group are kept in a per-day index
+    bucketed by (terminal, day); a batch rewrites the index buckets of the groups
+    it touches and recomputes those groups from them, so no batch rescans the
+    whole current-calls table.
     """
     current = state.table("current")
+    by_day = state.table("by_day")
     daily = state.table("daily")
     keys = ["terminal_name", "day"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_per_key(batch, CALL_KEY, CALL_ORDER)
-        groups = incoming.select("terminal_name", F.to_date("arrived_at").alias("day"))
-        # the stored versions of the batch's calls: only their buckets are read
-        left = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
-        if left is not None:
-            groups = groups.unionByName(left.select("terminal_name", F.to_date("arrived_at").alias("day")))
+        # the stored versions of the batch's calls before and after the merge: only their buckets are read
+        before = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
+        upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
+        after = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
+        entries = after.select(
+            "terminal_name", F.to_date("arrived_at").alias("day"), "call_id", "arrived_at", "time_at_berth"
+        )
+        groups = entries.select(*keys)
+        if before is not None:
+            groups = groups.unionByName(before.select("terminal_name", F.to_date("arrived_at").alias("day")))
         groups = groups.distinct().cache()
-        merged = upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
-        touched = merged.join(groups, (merged["terminal_name"] == groups["terminal_name"]) & (F.to_date(merged["arrived_at"]) == groups["day"]), "left_semi")
-        replace_groups(daily, groups, daily_figures(touched), keys, DAILY)
+        if by_day.manifest() is None:
+            by_day.commit(entries)
+        else:
+            touched = _group_buckets(by_day, groups)
+            kept = by_day.read_buckets(touched, BY_DAY).join(incoming.select(*CALL_KEY), CALL_KEY, "left_anti")
+            by_day.commit_buckets(kept.unionByName(entries), touched)
+        calls_of_groups = in_groups(by_day.read_buckets(_group_buckets(by_day, groups), BY_DAY), groups, keys)
+        replace_groups(daily, groups, daily_figures(calls_of_groups), keys, DAILY)
         groups.unpersist()
 
     return run_stream(table_stream(spark, source, tables.CALL_RECORDS, max_files), apply, state.checkpoint, continuous)
 
 
+def _group_buckets(by_day: VersionedTable, groups: DataFrame) -> list[int]:
+    """Index buckets holding ``groups`` (at most the bucket count of small integers reach the driver)."""
+    buckets = by_day.manifest()["buckets"]
+    return sorted(r[0] for r in groups.select(by_day.bucket_of(buckets).alias("b")).distinct().collect())
+
+
 def stream_berth_time_by_terminal_day(spark: SparkSession, data_dir: str) -> DataFrame:
     state = stream_state(spark, data_dir, "berth_time_by_terminal_day")
     keep_daily_berth_time(spark, tables.table_path(data_dir, "call_records"), state)

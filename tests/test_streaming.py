@@ -107,3 +107,31 @@ def test_score_stream_restarts_to_the_batch_scores(spark, odd_dir, scratch):
     quarantined = {r["call_id"] for r in state.table("quarantine").read().select("call_id").distinct().collect()}
     current = {r["call_id"] for r in calls.current_calls(records).select("call_id").collect()}
     assert set(got["call_id"]) | quarantined == current
+
+
+def test_daily_stream_keeps_null_terminals_and_moves_corrected_calls(spark, scratch):
+    import datetime as dt
+
+    # made-up call versions: call 2 has no terminal, call 3 is corrected onto another day, a late old version of call 1
+    def row(call_id, terminal, day, hours, recorded_hour):
+        return (
+            call_id, 9000001, "B1", terminal, dt.datetime(2024, 5, day, 8), hours, hours + 1.0, "Bulk", "Dry",
+            100.0, 10.0, "Lisbon", None, dt.datetime(2024, 6, 1, recorded_hour),
+        )
+
+    batches = [
+        [row(1, "T1", 1, 5.0, 1), row(2, None, 1, 7.0, 1), row(3, "T1", 1, 9.0, 1)],
+        [row(3, "T1", 2, 4.0, 2), row(2, None, 1, 8.0, 2)],
+        [row(1, "T1", 3, 1.0, 0)],
+    ]
+    source = os.path.join(scratch, "source")
+    state = jobs.StreamState(spark, os.path.join(scratch, "state"))
+    for rows in batches:
+        spark.createDataFrame(rows, tables.CALL_RECORDS).coalesce(1).write.mode("append").parquet(source)
+        jobs.keep_daily_berth_time(spark, source, state, max_files=1)
+    got = _sorted(state.table("daily").read(jobs.DAILY).fillna({"terminal_name": "-"}), ["terminal_name", "day"])
+    every = spark.createDataFrame([r for rows in batches for r in rows], tables.CALL_RECORDS)
+    want = _sorted(jobs.daily_figures(calls.current_calls(every)).fillna({"terminal_name": "-"}), ["terminal_name", "day"])
+    assert list(zip(got["terminal_name"], got["day"], got["calls"])) == list(zip(want["terminal_name"], want["day"], want["calls"]))
+    pd.testing.assert_series_equal(got["max_time_at_berth"], want["max_time_at_berth"], check_names=False)
+    assert len(got) == 3
