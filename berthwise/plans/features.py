@@ -261,3 +261,39 @@ SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDE
 FROM values_per_column
 """
 )
+
+
+# codes from the whole modelling table, natural logs of both durations, rows with a
+# non-positive duration dropped
+MODEL_FEATURES_SQL = (
+    "\nWITH modelling AS ("
+    + vessels_plan.BUILD_MODELLING_TABLE_SQL
+    + "),\nbook AS ("
+    + LABEL_ENCODE_CATEGORIES_SQL
+    + """)
+SELECT m.call_id,
+       berth.code AS berth_name,
+       terminal.code AS terminal_name,
+       ln(m.time_at_berth) AS log_time_at_berth,
+       ln(m.time_at_port) AS log_time_at_port,
+       vessel_type.code AS vessel_type_generic,
+       market.code AS commercial_market,
+       m.voyage_distance_travelled,
+       m.voyage_speed_average,
+       m.year_of_build,
+       origin.code AS voyage_origin_port,
+       flag.code AS flag,
+       m.gross_tonnage,
+       m.deadweight,
+       m.length,
+       m.breadth
+FROM modelling AS m
+JOIN book AS berth ON berth.column_name = 'berth_name' AND berth.value = m.berth_name
+JOIN book AS terminal ON terminal.column_name = 'terminal_name' AND terminal.value = m.terminal_name
+JOIN book AS vessel_type ON vessel_type.column_name = 'vessel_type_generic' AND vessel_type.value = m.vessel_type_generic
+JOIN book AS market ON market.column_name = 'commercial_market' AND market.value = m.commercial_market
+JOIN book AS origin ON origin.column_name = 'voyage_origin_port' AND origin.value = m.voyage_origin_port
+JOIN book AS flag ON flag.column_name = 'flag' AND flag.value = m.flag
+WHERE m.time_at_berth > 0 AND m.time_at_port > 0
+"""
+)

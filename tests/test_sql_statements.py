@@ -30,6 +30,7 @@ CASES = [
     (vessels.typed_vessel_particulars, vessels.TYPED_VESSEL_PARTICULARS_SQL, ["imo_number"]),
     (vessels.build_modelling_table, vessels.BUILD_MODELLING_TABLE_SQL, ["call_id"]),
     (features.label_encode_categories, features.LABEL_ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
+    (features.model_features, features.MODEL_FEATURES_SQL, ["call_id"]),
     (vessels.count_listed_vessels, vessels.COUNT_LISTED_VESSELS_SQL, ["imo_text"]),
     (weather.flatten_weather_responses, weather.FLATTEN_WEATHER_RESPONSES_SQL, ["response_id"]),
     (weather.weather_response_rejects, weather.WEATHER_RESPONSE_REJECTS_SQL, ["response_id"]),
