@@ -25,6 +25,7 @@ CASES = [
     (profiling.profile_missingness, profiling.PROFILE_MISSINGNESS_SQL, ["pattern"]),
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
+    (distributions.filter_outliers, distributions.FILTER_OUTLIERS_SQL, ["call_id"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
     (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
     (vessels.typed_vessel_particulars, vessels.TYPED_VESSEL_PARTICULARS_SQL, ["imo_number"]),
