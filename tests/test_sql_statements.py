@@ -26,6 +26,7 @@ CASES = [
     (distributions.berth_time_range, distributions.BERTH_TIME_RANGE_SQL, ["column_name"]),
     (distributions.berth_time_histogram, distributions.BERTH_TIME_HISTOGRAM_SQL, ["bin"]),
     (distributions.filter_outliers, distributions.FILTER_OUTLIERS_SQL, ["call_id"]),
+    (distributions.berth_box_stats, distributions.BERTH_BOX_STATS_SQL, ["berth_name"]),
     (occupancy.berth_occupancy, occupancy.BERTH_OCCUPANCY_SQL, ["terminal_name", "berth_name", "hour"]),
     (vessels.vessel_coverage, vessels.VESSEL_COVERAGE_SQL, ["imo"]),
     (vessels.typed_vessel_particulars, vessels.TYPED_VESSEL_PARTICULARS_SQL, ["imo_number"]),
