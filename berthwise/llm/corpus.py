@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm import contamination, language, mixing, quality, sharding, site_lines
+from berthwise.llm import contamination, language, main_text, mixing, quality, sharding, site_lines
 
 SHARDS = 8
 
@@ -80,3 +80,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.fit_languages(documents.where(~held_out))
     found = language.identify(documents, models)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored page."""
+    pages = _table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(pages))
