@@ -33,20 +33,15 @@ def shared_lines(documents: DataFrame, site: str, min_sites: int = MIN_SITES) ->
         .select(F.col(site).alias("site"), F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line_hash"))
         .where(F.col("line_hash").isNotNull())
     )
-    # A line seen in fewer documents than min_sites cannot be on min_sites sites; this count
-    # is a plain hash aggregate and spares most lines a sketch.
-    often = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
-    spread = (
-        lines.join(often.select("line_hash"), "line_hash", "left_semi")
-        .groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites"))
+    spread = lines.groupBy("line_hash").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites")
     )
     clear = spread.where(F.col("sites") > min_sites * (1 + _MARGIN)).select("line_hash")
     near = spread.where(F.col("sites").between(min_sites * (1 - _MARGIN), min_sites * (1 + _MARGIN)))
+    # Pairs are made distinct before the join, so a frequent line sends one row per site.
     exact = (
-        lines.join(near.select("line_hash"), "line_hash", "left_semi")
-        .groupBy("line_hash", "site")
-        .agg(F.count(F.lit(1)).alias("n"))
+        lines.distinct()
+        .join(near.select("line_hash"), "line_hash", "left_semi")
         .groupBy("line_hash")
         .agg(F.count(F.lit(1)).alias("sites"))
         .where(F.col("sites") >= min_sites)
