@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm import contamination, language, main_text, mixing, quality, sharding, site_lines
+from berthwise.llm import contamination, language, main_text, mixing, near_sets, quality, sharding, site_lines
 
 SHARDS = 8
 
@@ -86,3 +86,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every stored page."""
     pages = _table(spark, data_dir, "pages")
     return main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document."""
+    return near_sets.near_components(_table(spark, data_dir, "documents"))
