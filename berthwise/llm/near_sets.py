@@ -9,6 +9,7 @@ sets. Documents with equal sets count as one until the end.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ _BAND = 1.0 / 0.75
 # Parts signed per set and band. Parts are cut by hash, so linked sets at the very threshold agree
 # in about 40% of them, and 40 parts miss such a link once in 10^9; smaller sets sign all parts.
 _SIGNED = 40
+# Larger signature groups are split before their members are put in order.
+_GROUP_ROWS = 10_000
 # Low bits of a shingle hash that tell shingles apart; the high ones number documents in a slice.
 _HASH_BITS = 50
 
@@ -128,6 +131,12 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _pairs(partners: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b), a before b, of ``set_key`` and ``other``."""
+    both = partners.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
+    return cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are linked."""
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
@@ -151,30 +160,38 @@ def near_components(documents: DataFrame) -> DataFrame:
     nodes = described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")
     )
-    signed = docs.mapInArrow(_sign, "signature long, set_key long").distinct()
-    # Partners of a set: the first of its signature group and its neighbour, in an order that
-    # differs from signature to signature.
-    order = F.xxhash64("signature", "set_key")
-    group = Window.partitionBy("signature").orderBy("_order")
-    near = signed.withColumn("_order", order).select(
-        "set_key", F.first("set_key").over(group).alias("head"), F.lag("set_key").over(group).alias("previous")
-    )
-    pairs = near.where(F.col("previous").isNotNull()).select(
-        "set_key", F.explode(F.array_distinct(F.array("head", "previous"))).alias("other")
+    signed = cut_lineage(docs.mapInArrow(_sign, "signature long, set_key long"))
+    groups = signed.groupBy("signature").agg(
+        F.min("set_key").alias("head"), F.max("set_key").alias("tail"), F.count(F.lit(1)).alias("n")
     )
-    pairs = cut_lineage(
-        pairs.groupBy(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).agg(
-            F.count(F.lit(1)).alias("shared")
+    hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature").distinct())
+    # First every set is compared with the first and the last set of its signature groups; for a
+    # large group of copies these are the same few in all signatures.
+    ends = hits.select("set_key", F.explode(F.array("head", "tail")).alias("other"))
+    links = _linked(_pairs(ends), docs, nodes)
+    found = connected_components(links)
+    # Then neighbours that are still in different components are compared, in an order that
+    # differs from signature to signature and from turn to turn, until a turn finds no new link.
+    split = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / _GROUP_ROWS))
+    order = Window.partitionBy("signature", "_split").orderBy("_order")
+    for turn in itertools.count():
+        labelled = (
+            hits.join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
+            .withColumn("component", F.coalesce("component", "set_key"))
+            .withColumn("_split", split)
+            .withColumn("_order", F.xxhash64(F.lit(turn), "signature", "set_key"))
+            .withColumn("other", F.lag("set_key").over(order))
+            .withColumn("_beside", F.lag("component").over(order))
         )
-    )
-    links = _linked(pairs.select("a", "b"), docs, nodes)
-    named = links.join(nodes.select(F.col("set_key").alias("a"), F.col("doc_id").alias("x")), "a").join(
-        nodes.select(F.col("set_key").alias("b"), F.col("doc_id").alias("y")), "b"
-    )
-    found = connected_components(named.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    of_set = nodes.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id")
-    )
+        more = _linked(_pairs(labelled.where(F.col("_beside") != F.col("component"))), docs, nodes)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        found = connected_components(links)
+    found = found.withColumnRenamed("node", "set_key")
+    whole = nodes.join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    smallest = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    of_set = whole.join(smallest, "component").select("set_key", "component_id")
     return described.join(of_set, "set_key", "left").select(
         "doc_id",
         "n_shingles",
