@@ -34,6 +34,9 @@ _BAND = 1.0 / 0.75
 _SIGNED = 40
 # Larger signature groups are split before their members are put in order.
 _GROUP_ROWS = 10_000
+# The lowest hashes of a set kept as its sketch, and the share of them that two sets must have in
+# common to be compared in full. Linked sets have 80% on average; 40% is five standard errors off.
+_SKETCH, _SKETCH_SHARE = 32, 0.4
 # Low bits of a shingle hash that tell shingles apart; the high ones number documents in a slice.
 _HASH_BITS = 50
 
@@ -64,14 +67,6 @@ def _set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return columnar.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in columnar.slices(batches):
-        shingles, first = shingle_sets(batch.column("text"))
-        keys = _set_keys(shingles, first).view(np.int64)
-        columns = [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(keys)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
-
-
 def _band_parts(band: np.ndarray) -> np.ndarray:
     """Parts for linked sets whose smaller one is in the band: a tenth more than they can differ in.
 
@@ -83,31 +78,55 @@ def _band_parts(band: np.ndarray) -> np.ndarray:
     return np.ceil(1.1 * most + 1).astype(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, signature) of every signed part, in the order of documents."""
+    size = np.diff(first)
+    doc = np.repeat(np.arange(len(size)), size)
+    own = np.floor(np.log(np.maximum(size, 1)) / np.log(_BAND) + 1e-9).astype(np.int64)
+    place = shingles.astype(np.float64) / (1 << _HASH_BITS)
+    mixed = columnar.mix(shingles + np.uint64(7))
+    docs, signatures = [], []
+    for band in (own, own - 1):
+        parts = np.maximum(_band_parts(band), 1)
+        # Sets are sorted by hash, so equal stretches of the hash range are the parts. Evenly
+        # spaced ones are signed, the same in all sets of the band.
+        part, step = (place * parts[doc]).astype(np.int64), np.maximum(parts, _SIGNED)[doc]
+        signed = (part * _SIGNED // step != (part - 1) * _SIGNED // step) | (parts[doc] <= _SIGNED)
+        where = np.flatnonzero(signed & (band[doc] >= 0))
+        if not len(where):
+            continue
+        at = doc[where] * (1 << 32) + part[where]
+        begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        d, p = doc[where[begins]], part[where[begins]]
+        label = columnar.mix((band[d] * (1 << 40) + p).astype(np.uint64) + np.uint64(1))
+        docs.append(d)
+        signatures.append(columnar.mix(np.add.reduceat(mixed[where], begins) ^ label))
+    if not docs:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    order = np.argsort(np.concatenate(docs), kind="stable")
+    return np.concatenate(docs)[order], np.concatenate(signatures)[order]
+
+
+_DESCRIBED = "doc_id long, n_shingles long, set_key long, sketch array<int>, signatures array<long>"
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in columnar.slices(batches):
         shingles, first = shingle_sets(batch.column("text"))
         size = np.diff(first)
-        keys = _set_keys(shingles, first)
-        doc = np.repeat(np.arange(len(size)), size)
-        own = np.floor(np.log(np.maximum(size, 1)) / np.log(_BAND) + 1e-9).astype(np.int64)
-        for down in (0, 1):
-            band = own - down
-            parts = np.maximum(_band_parts(band), 1)
-            # Sets are sorted by hash, so equal stretches of the hash range are the parts. Evenly
-            # spaced ones are signed, the same in all sets of the band.
-            part = (shingles.astype(np.float64) / (1 << _HASH_BITS) * parts[doc]).astype(np.int64)
-            step = np.maximum(parts[doc], _SIGNED)
-            signed = part * _SIGNED // step != (part - 1) * _SIGNED // step
-            where = np.flatnonzero((signed | (parts[doc] <= _SIGNED)) & (band[doc] >= 0))
-            if not len(where):
-                continue
-            at = doc[where] * (1 << 32) + part[where]
-            begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            content = np.add.reduceat(columnar.mix(shingles[where] + np.uint64(7)), begins)
-            d, p = doc[where[begins]], part[where[begins]]
-            label = columnar.mix((band[d] * (1 << 40) + p).astype(np.uint64) + np.uint64(1))
-            columns = [pa.array(columnar.mix(content ^ label).view(np.int64)), pa.array(keys[d].view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["signature", "set_key"])
+        lowest = np.concatenate([[0], np.cumsum(np.minimum(size, _SKETCH))])
+        picked = np.arange(lowest[-1]) + np.repeat(first[:-1] - lowest[:-1], np.diff(lowest))
+        sketch = pa.array((shingles[picked] >> np.uint64(_HASH_BITS - 31)).astype(np.int32))
+        doc, signatures = _signatures(shingles, first)
+        at = np.searchsorted(doc, np.arange(len(size) + 1))
+        columns = [
+            batch.column("doc_id"),
+            pa.array(size),
+            pa.array(_set_keys(shingles, first).view(np.int64)),
+            pa.ListArray.from_arrays(pa.array(lowest, pa.int32()), sketch),
+            pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(signatures.view(np.int64))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "sketch", "signatures"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +158,18 @@ def _pairs(partners: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are linked."""
+    a = nodes.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"))
+    b = nodes.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"))
+    alike = F.size(F.array_intersect("x", "y")) >= F.least(F.size("x"), F.size("y")) * _SKETCH_SHARE
+    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(alike).select("a", "b"))
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = checked_side(nodes.join(ends, "set_key").select("set_key", "doc_id"))
-    sets = cut_lineage(documents.join(wanted, "doc_id").select("set_key", "text").mapInArrow(_sets, "set_key long, shingles array<long>"))
-    sets = sets.dropDuplicates(["set_key"])
+    picked = documents.join(wanted, "doc_id").select("set_key", "text")
+    sets = cut_lineage(picked.mapInArrow(_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
-    return cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_overlap, "a long, b long"))
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return cut_lineage(compared.mapInArrow(_overlap, "a long, b long"))
 
 
 def near_components(documents: DataFrame) -> DataFrame:
@@ -156,13 +180,13 @@ def near_components(documents: DataFrame) -> DataFrame:
     with nothing. Repeated rows are kept and share a component.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"))
+    described = cut_lineage(docs.mapInArrow(_describe, _DESCRIBED))
     nodes = described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
     )
-    signed = cut_lineage(docs.mapInArrow(_sign, "signature long, set_key long"))
+    signed = described.select("set_key", F.explode("signatures").alias("signature"))
     groups = signed.groupBy("signature").agg(
-        F.min("set_key").alias("head"), F.max("set_key").alias("tail"), F.count(F.lit(1)).alias("n")
+        F.min("set_key").alias("head"), F.max("set_key").alias("tail")
     )
     hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature").distinct())
     # First every set is compared with the first and the last set of its signature groups; for a
@@ -172,6 +196,9 @@ def near_components(documents: DataFrame) -> DataFrame:
     found = connected_components(links)
     # Then neighbours that are still in different components are compared, in an order that
     # differs from signature to signature and from turn to turn, until a turn finds no new link.
+    # Groups of up to three sets are settled already.
+    large = hits.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 3)
+    hits = cut_lineage(hits.select("signature", "set_key").join(large, "signature"))
     split = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / _GROUP_ROWS))
     order = Window.partitionBy("signature", "_split").orderBy("_order")
     for turn in itertools.count():
