@@ -9,7 +9,6 @@ sets. Documents with equal sets count as one until the end.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +33,12 @@ _BAND = 1.0 / 0.75
 _SIGNED = 40
 # Larger signature groups are split before their members are put in order.
 _GROUP_ROWS = 10_000
+# Neighbours in a signature group that a set is compared with.
+_NEIGHBOURS = 2
 # The lowest hashes of a set kept as its sketch, and the share of them that two sets must have in
-# common to be compared in full. Linked sets have 80% on average; 40% is five standard errors off.
-_SKETCH, _SKETCH_SHARE = 32, 0.4
+# common to be compared in full. Sets at the threshold have 85% on average; 60% is five standard
+# errors off.
+_SKETCH, _SKETCH_SHARE = 64, 0.6
 # Low bits of a shingle hash that tell shingles apart; the high ones number documents in a slice.
 _HASH_BITS = 50
 
@@ -184,7 +186,11 @@ def near_components(documents: DataFrame) -> DataFrame:
     nodes = described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
     )
-    signed = described.select("set_key", F.explode("signatures").alias("signature"))
+    # One of a set's four lowest hashes, the same for a whole signature group, orders the group:
+    # similar sets mostly have it in common and come to stand side by side.
+    signed = described.select("set_key", "sketch", F.explode("signatures").alias("signature")).select(
+        "set_key", "signature", F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low")
+    )
     groups = signed.groupBy("signature").agg(
         F.min("set_key").alias("head"), F.max("set_key").alias("tail")
     )
@@ -194,28 +200,25 @@ def near_components(documents: DataFrame) -> DataFrame:
     ends = hits.select("set_key", F.explode(F.array("head", "tail")).alias("other"))
     links = _linked(_pairs(ends), docs, nodes)
     found = connected_components(links)
-    # Then neighbours that are still in different components are compared, in an order that
-    # differs from signature to signature and from turn to turn, until a turn finds no new link.
+    # Then every set is compared with those of its neighbours in each signature group that are
+    # still in another component. The order differs from signature to signature, so a set of a
+    # large group meets dozens of partners that way.
     # Groups of up to three sets are settled already.
     large = hits.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 3)
-    hits = cut_lineage(hits.select("signature", "set_key").join(large, "signature"))
-    split = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / _GROUP_ROWS))
-    order = Window.partitionBy("signature", "_split").orderBy("_order")
-    for turn in itertools.count():
-        labelled = (
-            hits.join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key"))
-            .withColumn("_split", split)
-            .withColumn("_order", F.xxhash64(F.lit(turn), "signature", "set_key"))
-            .withColumn("other", F.lag("set_key").over(order))
-            .withColumn("_beside", F.lag("component").over(order))
-        )
-        more = _linked(_pairs(labelled.where(F.col("_beside") != F.col("component"))), docs, nodes)
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        found = connected_components(links)
-    found = found.withColumnRenamed("node", "set_key")
+    hits = cut_lineage(hits.select("signature", "set_key", "low").join(large, "signature"))
+    split = F.pmod(F.xxhash64("low"), F.ceil(F.col("n") / _GROUP_ROWS))
+    order = Window.partitionBy("signature", "_split").orderBy("low", F.xxhash64("signature", "set_key"))
+    me = F.struct("component", "set_key")
+    beside = (
+        hits.join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
+        .withColumn("_split", split)
+        .select("set_key", "component", F.array(*[F.lag(me, k).over(order) for k in range(1, _NEIGHBOURS + 1)]).alias("near"))
+        .select("set_key", "component", F.explode("near").alias("near"))
+        .where(F.col("near.component") != F.col("component"))
+    )
+    more = _linked(_pairs(beside.select("set_key", F.col("near.set_key").alias("other"))), docs, nodes)
+    found = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
     whole = nodes.join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = whole.join(smallest, "component").select("set_key", "component_id")
