@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm import contamination, language, main_text, mixing, near_sets, quality, sharding, site_lines
+from berthwise.llm import contamination, language, main_text, mixing, near_sets, passages, quality, sharding, site_lines
 
 SHARDS = 8
 
@@ -91,3 +91,9 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document."""
     return near_sets.near_components(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that recur in the corpus, as a digest."""
+    cleaned = passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

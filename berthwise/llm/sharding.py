@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 _KEYS = 1 << 62
 _PROBES = 256
 # A boundary may miss its exact place by this share of one shard.
-TOLERANCE = 0.02
+TOLERANCE = 0.01
 # Rows numbered together when slots are given out.
 _SLOT_ROWS = 50_000
 
