@@ -169,13 +169,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .select("phrase", ((F.col("x") == F.col("y")) & (F.col("m") > 1)).alias("sure"))
     )
     found = (
-        runs.select("phrase", "key", "start", "stop").distinct()
+        runs.select("phrase", "key", "start", "stop")
         .join(often, "phrase")
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "stop", "sure")).alias("runs"))
     )
     marked = docs.join(found, "key", "left").withColumn("runs", F.coalesce("runs", F.array().cast(found.schema["runs"].dataType)))
-    windows = marked.select("key", "text", "runs").mapInArrow(_uncertain, "window long, key long, start int")
+    # Reading the same columns in both places lets Spark move the texts once.
+    windows = marked.select("doc_id", "text", "key", "runs").mapInArrow(_uncertain, "window long, key long, start int")
     twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("window")
     confirmed = windows.join(twice, "window", "left_semi").groupBy("key").agg(F.collect_list("start").alias("confirmed"))
     complete = marked.join(confirmed, "key", "left").withColumn(
