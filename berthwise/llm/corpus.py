@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm import contamination, language, main_text, mixing, near_sets, passages, quality, sharding, site_lines
+from berthwise.llm import contamination, language, main_text, mixing, near_sets, passages, quality, sharding, site_lines, substrings
 
 SHARDS = 8
 
@@ -97,3 +97,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that recur in the corpus, as a digest."""
     cleaned = passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings that occur earlier, as a digest."""
+    cleaned = substrings.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
