@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text worked on at once; one document larger than this forms a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Spans longer than this are hashed one by one instead of eight bytes at a time in step.
 _LONG_SPAN = 512
 # At most so many documents per slice, so that a document number fits in 14 bits.

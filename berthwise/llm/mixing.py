@@ -121,7 +121,10 @@ def mix(documents: DataFrame, share: float = SHARE, most: float = MOST_REPEATS)
     threshold = budgets.select(
         "_source", "_whole", F.when(F.col("_left") * 2 > F.col("_size"), F.col("_at")).otherwise(F.col("_at") - 1).alias("_at")
     )
-    plan = checked_side(threshold.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
+    plan = threshold.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    # Where whole repeats fill the target, not even documents without words are taken once more.
+    filled = F.col("target") - F.col("_whole") * F.col("source_size") < 0.5
+    plan = checked_side(plan.withColumn("_at", F.when(filled, F.lit(-1)).otherwise(F.col("_at"))))
     return sized.join(plan, same).select(
         "doc_id",
         "size",
