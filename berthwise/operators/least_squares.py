@@ -92,9 +92,16 @@ def gram_pinv(xtx: np.ndarray) -> np.ndarray:
     """
     scale = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
     scale[scale == 0] = 1.0
-    scaled = xtx / np.outer(scale, scale)
-    inv = np.linalg.pinv(scaled, rcond=1e-10, hermitian=True)
-    return inv / np.outer(scale, scale)
+    size, direction = np.linalg.eigh(xtx / np.outer(scale, scale))
+    kept = size > 1e-10 * size.max(initial=0.0)
+    inv = (direction[:, kept] / size[kept]) @ direction[:, kept].T / np.outer(scale, scale)
+    if kept.all():
+        return inv
+    # Scaling changes which solution is shortest, so the free directions are projected out in
+    # the original units.
+    free, _ = np.linalg.qr(direction[:, ~kept] / scale[:, None])
+    onto = np.eye(len(scale)) - free @ free.T
+    return onto @ inv @ onto
 
 
 def solve(stats: GramStats) -> LinearFit:

@@ -228,25 +228,23 @@ def durbin_watson(df: DataFrame, residual: str = "e", order: str = "call_id") ->
 
 
 def _skew_test(skew: float, n: float) -> float:
-    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = y if y != 0 else 1.0
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """D'Agostino's (1970) normal score of a sample skewness: a Johnson S_U transformation."""
+    variance = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    fourth = 3.0 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2.0 * fourth - 2.0) - 1.0
+    scale = math.sqrt((w_squared - 1.0) / 2.0)
+    return math.asinh(skew / math.sqrt(variance) * scale) / math.sqrt(math.log(w_squared) / 2.0)
 
 
 def _kurtosis_test(kurt: float, n: float) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(var_b2)
-    sqrt_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1 + 4.0 / sqrt_beta1**2))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0) if denom != 0 else math.nan
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Anscombe and Glynn's (1983) normal score of a sample kurtosis: a cube-root transformation."""
+    mean = 3.0 * (n - 1) / (n + 1)
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    third = 6.0 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6.0 + 8.0 / third * (2.0 / third + math.hypot(1.0, 2.0 / third))
+    ratio = (1.0 - 2.0 / freedom) / (1.0 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2.0 / (freedom - 4.0)))
+    spread = 2.0 / (9.0 * freedom)
+    return float((1.0 - spread - np.cbrt(ratio)) / math.sqrt(spread))
 
 
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,8 +133,13 @@ BY_DAY = T.StructType(
 )
 
 
+def utc_day(at: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86_400).cast("int"))
+
+
 def daily_figures(current: DataFrame) -> DataFrame:
-    day = F.to_date(F.col("arrived_at"))
+    day = utc_day("arrived_at")
     t = F.col("time_at_berth")
     good = (t > 0) & ~F.isnan(t) & (t < F.lit(float("inf")))
     return current.groupBy("terminal_name", day.alias("day")).agg(
@@ -161,16 +166,17 @@ def keep_daily_berth_time(spark: SparkSession, source: str, state: StreamState,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_per_key(batch, CALL_KEY, CALL_ORDER)
-        # the stored versions of the batch's calls before and after the merge: only their buckets are read
+        # the batch's calls as stored so far and as they will be: only their buckets are read
         before = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
-        upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
-        after = rows_for(current, incoming, CALL_KEY, tables.CALL_RECORDS)
+        after = incoming if before is None else latest_per_key(
+            before.unionByName(incoming.select(*before.columns)), CALL_KEY, CALL_ORDER
+        )
         entries = after.select(
-            "terminal_name", F.to_date("arrived_at").alias("day"), "call_id", "arrived_at", "time_at_berth"
+            "terminal_name", utc_day("arrived_at").alias("day"), "call_id", "arrived_at", "time_at_berth"
         )
         groups = entries.select(*keys)
         if before is not None:
-            groups = groups.unionByName(before.select("terminal_name", F.to_date("arrived_at").alias("day")))
+            groups = groups.unionByName(before.select("terminal_name", utc_day("arrived_at").alias("day")))
         groups = groups.distinct().cache()
         if by_day.manifest() is None:
             by_day.commit(entries)
@@ -180,6 +186,8 @@ def keep_daily_berth_time(spark: SparkSession, source: str, state: StreamState,
             by_day.commit_buckets(kept.unionByName(entries), touched)
         calls_of_groups = in_groups(by_day.read_buckets(_group_buckets(by_day, groups), BY_DAY), groups, keys)
         replace_groups(daily, groups, daily_figures(calls_of_groups), keys, DAILY)
+        # Last, so that a batch repeated after a crash still sees which groups its calls left.
+        upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
         groups.unpersist()
 
     return run_stream(table_stream(spark, source, tables.CALL_RECORDS, max_files), apply, state.checkpoint, continuous)

@@ -38,7 +38,7 @@ def test_least_squares_matches_numpy(md):
 def test_forest_out_of_bag_matches_per_tree_brute_force(spark, md, scratch):
     forest = tr.fit_bagged_forest(md.train(), fx.FEATURES, fx.TARGET, "call_id", trees=4, seed=7, max_depth=8)
     train = md.train()
-    per_tree = tr._predict_each(forest.trees, tr.assemble(train, fx.FEATURES, "_features"), "_p")
+    per_tree = tr.predict_each(forest.trees, tr.assemble(train, fx.FEATURES, "_features"), "_p")
     weights = [tr.bootstrap_weight(7, t, "call_id").alias(f"_w{t}") for t in range(4)]
     pdf = per_tree.select("call_id", *[f"_p{t}" for t in range(4)], *weights).toPandas().set_index("call_id")
     oob = forest.out_of_bag(train, fx.TARGET).toPandas().set_index("call_id")
@@ -118,3 +118,62 @@ def test_tree_shap_adds_up_to_the_forest_prediction(spark, md, scratch):
     unused = shap[~shap["feature"].isin(used)]
     assert (unused["phi"] == 0).all()
     assert shap["base_value"].nunique() == 1
+
+
+def test_collinear_least_squares_is_the_shortest_solution():
+    from berthwise.operators.least_squares import gram_pinv
+
+    rng = np.random.default_rng(0)
+    a = rng.normal(size=60)
+    x = np.c_[np.ones(60), a, 10 * a, rng.normal(size=60)]
+    y = 3 * a + 1 + rng.normal(size=60)
+    np.testing.assert_allclose(gram_pinv(x.T @ x) @ x.T @ y, np.linalg.lstsq(x, y, rcond=None)[0], rtol=1e-8)
+
+
+def test_incomplete_beta_against_closed_forms():
+    from berthwise.functions.distributions import incomplete_beta
+
+    for x in (0.0, 0.01, 0.3, 0.5, 0.9, 1.0):
+        assert incomplete_beta(1.0, 3.0, x) == pytest.approx(1 - (1 - x) ** 3, abs=1e-14)
+        assert incomplete_beta(0.5, 0.5, x) == pytest.approx(2 / np.pi * np.arcsin(np.sqrt(x)), abs=1e-13)
+
+
+def test_skewness_and_kurtosis_scores_are_centred():
+    from berthwise.plans.linear import _kurtosis_test, _skew_test
+
+    assert _skew_test(0.0, 200) == 0.0
+    assert _skew_test(0.5, 200) == pytest.approx(-_skew_test(-0.5, 200))
+    assert abs(_kurtosis_test(3.0 * 199 / 201, 200)) < 0.2
+    assert _kurtosis_test(4.0, 200) > 1.5
+
+
+def test_path_attributions_equal_all_feature_orders():
+    from itertools import permutations
+
+    from berthwise.operators.tree_shap import tree_shap_values
+
+    tree = {
+        "left": np.array([1, 3, -1, -1, 5, -1, -1]),
+        "right": np.array([2, 4, -1, -1, 6, -1, -1]),
+        "feature": np.array([0, 1, -1, -1, 0, -1, -1]),
+        "threshold": np.array([0.5, 0.0, 0, 0, 0.2, 0, 0]),
+        "cover": np.array([10.0, 7, 3, 2, 5, 4, 1]),
+        "value": np.array([0.0, 0, 5, 1, 0, 2, 9]),
+    }
+
+    def expected(row, known, node=0):
+        if tree["left"][node] < 0:
+            return tree["value"][node]
+        f, children = tree["feature"][node], (tree["left"][node], tree["right"][node])
+        if f in known:
+            return expected(row, known, children[int(row[f] > tree["threshold"][node])])
+        return sum(tree["cover"][c] * expected(row, known, c) for c in children) / tree["cover"][node]
+
+    x = np.array([[0.1, 1.0, 0.0], [0.3, -1.0, 0.0], [0.9, 2.0, 0.0]])
+    want = np.zeros(x.shape)
+    orders = list(permutations(range(3)))
+    for r, row in enumerate(x):
+        for order in orders:
+            for i, f in enumerate(order):
+                want[r, f] += (expected(row, order[: i + 1]) - expected(row, order[:i])) / len(orders)
+    np.testing.assert_allclose(tree_shap_values(x, tree), want, atol=1e-12)
