@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from berthwise.llm import columnar
 from berthwise.llm.passages import runs_by_phrase
@@ -22,6 +23,8 @@ from berthwise.llm.passages import runs_by_phrase
 #: Bytes in a string that counts as repeated.
 LENGTH = 100
 _PHRASE = 32
+# Bytes in a symbol of the transforms; LENGTH is a multiple of it.
+_SYMBOL = 25
 # Text merged at once, and text per shard of it; texts that share a phrase stay together.
 _BLOCK_BYTES, _SHARD_BYTES = 4 << 20, 1 << 20
 # A byte that UTF-8 never uses ends every text.
@@ -79,49 +82,96 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["phrase", "doc_id", "key", "start", "region"])
 
 
-def _rotations(text: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Positions in the order of the cyclic texts that begin there; ``after`` leads to the next byte."""
-    rank = text.astype(np.int64)
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """Number of each key among the distinct keys in ascending order."""
+    order = np.argsort(keys)
+    number = np.zeros(len(keys), np.int64)
+    number[order[1:]] = np.cumsum(keys[order[1:]] != keys[order[:-1]])
+    return number
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One key for each pair of numbers below 2**32."""
+    return left << np.int64(32) | right
+
+
+def _symbols(text: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(a number for the _SYMBOL bytes from each position on, the position that follows them).
+
+    Equal numbers mean equal bytes. ``after`` leads to the next byte of the same cyclic text.
+    """
+    second = after[after]
+    pair = text.astype(np.int64) << 8 | text[after]
+    number, step, known = pair << 16 | pair[second], second[second], 4
+    while known < _SYMBOL:
+        # The last part may overlap what is known already.
+        more = min(known, _SYMBOL - known)
+        at = step
+        if more < known:
+            at = np.arange(len(text))
+            for _ in range(more):
+                at = after[at]
+        number, step, known = _dense(_joined(number, number[at])), step[at], known + more
+    return number, step
+
+
+def _rotations(symbol: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Positions in the order of the cyclic texts that begin there; ``after`` leads to the next symbol.
+
+    Each turn doubles the symbols compared, and sorts only positions that are still tied.
+    """
+    order, rank = np.argsort(symbol), np.zeros(len(symbol), np.int64)
+    tied, keys = np.arange(len(symbol)), symbol[order]
     while True:
-        key = rank * (int(rank.max()) + 1) + rank[after]
-        order = np.argsort(key)
-        fresh = np.zeros(len(text), np.int64)
-        fresh[1:] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        rank[order] = fresh
-        if fresh[-1] == len(text) - 1:
+        fresh = np.append(True, keys[1:] != keys[:-1])
+        rank[order[tied]] = np.maximum.accumulate(np.where(fresh, tied, 0))
+        tied = tied[~(fresh & np.append(fresh[1:], True))]
+        if not len(tied):
             return order
+        at = order[tied]
+        keys = _joined(rank[at], rank[after[at]])
+        sort = np.argsort(keys)
+        order[tied], keys = at[sort], keys[sort]
         after = after[after]
 
 
+def _by_symbol(symbol: np.ndarray) -> np.ndarray:
+    """Stable order of numbers below 2**32: NumPy sorts 16-bit numbers by counting."""
+    order = np.argsort(symbol.astype(np.uint16), kind="stable")
+    return order[np.argsort((symbol >> 16).astype(np.uint16)[order], kind="stable")]
+
+
 def repeated_classes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(class, first position of each string) over all strings laid end to end, each with an end byte.
 
     Two positions have the same class exactly if the LENGTH bytes from there on are equal.
-    ``strings`` must all differ.
+    ``strings`` must all differ. The transforms are over symbols of _SYMBOL bytes.
     """
     text = np.frombuffer(bytes([_END]).join([*strings, b""]), np.uint8)
     sizes = np.array([len(x) + 1 for x in strings])
     first = np.cumsum(sizes) - sizes
-    last = first + sizes - 1
-    after, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
-    after[last], before[first] = first, last
-    pair = text[before[before]].astype(np.uint16) << np.uint16(8) | text[before]
+    after = np.arange(1, len(text) + 1)
+    after[first + sizes - 1] = first
+    symbol, after = _symbols(text, after)
+    previous = np.empty(len(text), np.uint32)
+    previous[after] = symbol
 
-    # One transform per shard: the two bytes before each sorted position.
+    # One transform per shard: the symbol before each sorted position.
     shard_of = first // _SHARD_BYTES
     cuts = [*first[np.flatnonzero(np.diff(shard_of, prepend=-1))].tolist(), len(text)]
-    rows = np.concatenate([_rotations(text[a:b], after[a:b] - a) + a for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-    transform = pair[rows]
+    shards = zip(cuts[:-1], cuts[1:], strict=True)
+    rows = np.concatenate([_rotations(symbol[a:b], after[a:b] - a) + a for a, b in shards])
+    transform = previous[rows]
 
-    # Refine the interleaving: which shard each merged row comes from, two characters a turn.
+    # Refine the interleaving: which shard each merged row comes from, one symbol a turn.
     shard = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint16), np.diff(cuts))
     same, number = np.zeros(len(text), np.int32), np.arange(len(text), dtype=np.int32)
     row = number.copy()
-    for _ in range(LENGTH // 2):
-        symbol = transform[row]
-        order = np.argsort(symbol, kind="stable")
-        shard, same, symbol = shard[order], same[order], symbol[order]
-        new = (symbol[1:] != symbol[:-1]) | (same[1:] != same[:-1])
+    for _ in range(LENGTH // _SYMBOL):
+        found = transform[row]
+        order = _by_symbol(found)
+        shard, same, found = shard[order], same[order], found[order]
+        new = (found[1:] != found[:-1]) | (same[1:] != same[:-1])
         same[0] = 0
         np.cumsum(new, out=same[1:])
         row[np.argsort(shard, kind="stable") if len(cuts) > 2 else number] = number
@@ -204,10 +254,11 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
     runs = docs.select("key", "text").mapInArrow(_runs, "phrase long, weight long, key long, start int, stop int")
-    often = runs.groupBy("phrase").agg(F.sum("weight").alias("n")).where(F.col("n") > 1).select("phrase")
+    # A window counts the runs of a phrase where they meet, so that they are moved once.
+    met = F.sum("weight").over(Window.partitionBy("phrase"))
     found = (
-        runs.select("phrase", "key", "start", "stop")
-        .join(often, "phrase", "left_semi")
+        runs.withColumn("met", met)
+        .where("met > 1")
         .groupBy("key")
         .agg(F.collect_set(F.struct("phrase", "start", "stop")).alias("runs"))
     )
