@@ -108,7 +108,7 @@ def value_positions(df: DataFrame, value: str, key: str, n: int | None = None) -
     splits = [-float("inf")]
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        for s in df.approxQuantile(value, probs, 0.001):
+        for s in df.approxQuantile(value, probs, 0.25 / buckets):
             if s > splits[-1]:
                 splits.append(float(s))
     splits.append(float("inf"))

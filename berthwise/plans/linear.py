@@ -26,6 +26,7 @@ from berthwise.functions.distributions import (
 )
 from berthwise.operators import least_squares as lsq
 from berthwise.operators.metrics import regression_metrics
+from berthwise.operators.quantiles import quantile_columns
 from berthwise.plans import features as fx
 from berthwise.plans.modelling import ModellingData, modelling_data
 from berthwise.session import state_path
@@ -180,21 +181,22 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _durbin_watson_parts(batches):
+    """One row per task: its first and last residual and the squared steps between."""
     import pandas as pd
 
+    first, last, inner = None, 0.0, 0.0
     for pdf in batches:
         if len(pdf) == 0:
             continue
         e = pdf["e"].to_numpy()
-        d = np.diff(e)
-        yield pd.DataFrame(
-            {
-                "first_id": [int(pdf["call_id"].iloc[0])],
-                "first_e": [float(e[0])],
-                "last_e": [float(e[-1])],
-                "inner": [float(np.dot(d, d))],
-            }
-        )
+        if first is None:
+            first = (int(pdf["call_id"].iloc[0]), float(e[0]))
+            last = first[1]
+        d = np.diff(e, prepend=last)
+        inner += float(np.dot(d, d))
+        last = float(e[-1])
+    if first is not None:
+        yield pd.DataFrame({"first_id": [first[0]], "first_e": [first[1]], "last_e": [last], "inner": [inner]})
 
 
 def durbin_watson(df: DataFrame, residual: str = "e", order: str = "call_id") -> float:
@@ -322,12 +324,10 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: mean |phi|, phi percentiles, covariance of phi with the value, and a rank."""
     shap = linear_shap(spark, data_dir)
     per = shap.groupBy("feature").agg(
-        F.avg(F.abs("phi")).alias("mean_abs_phi"),
-        F.percentile("phi", 0.05).alias("p05"),
-        F.percentile("phi", 0.5).alias("p50"),
-        F.percentile("phi", 0.95).alias("p95"),
-        F.covar_pop("phi", "value").alias("covariance"),
+        F.avg(F.abs("phi")).alias("mean_abs_phi"), F.covar_pop("phi", "value").alias("covariance")
     )
+    spread = quantile_columns(shap, "phi", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, ["feature"])
+    per = per.join(spread, "feature").select("feature", "mean_abs_phi", "p05", "p50", "p95", "covariance")
     from pyspark.sql.window import Window
 
     # fourteen rows: the ranking window is over the per-feature summary only

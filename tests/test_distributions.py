@@ -27,6 +27,8 @@ def _rows() -> list[tuple[str, float | None, int]]:
     rng = np.random.default_rng(7)
     rows: list[tuple[str, float | None, int]] = []
     rows += [("hot", float(rng.integers(0, 20)), i) for i in range(400)]
+    # one value holds half of all rows
+    rows += [("hot", 7.0, 10_000 + i) for i in range(500)]
     rows += [("warm", float(rng.normal()), 1000 + i) for i in range(60)]
     rows += [("warm", None, 2000), ("warm", float("nan"), 2001)]
     rows += [("single", 3.5, 3000)]
@@ -59,6 +61,17 @@ def test_exact_quantiles_match_numpy(spark, values, monkeypatch, cell_rows):
             assert q == pytest.approx(float(np.quantile(xs, p, method="linear")), rel=1e-12, abs=1e-12), (g, p)
 
 
+def test_value_places_hold_one_row_per_distinct_value(spark, values, monkeypatch):
+    monkeypatch.setattr(quantiles, "CELL_ROWS", 16)
+    got = quantiles.value_places(values, "v", ["g"]).toPandas()
+    for g, xs in _finite_by_group().items():
+        part = got[got["g"] == g].sort_values("v")
+        distinct, rows = np.unique(xs, return_counts=True)
+        assert part["v"].tolist() == distinct.tolist() and part["rows"].tolist() == rows.tolist()
+        assert part["before"].tolist() == (np.cumsum(rows) - rows).tolist()
+        assert (part["group_n"] == len(xs)).all()
+
+
 def test_equal_width_histogram_matches_numpy(spark, values):
     bins = 7
     got = equal_width_histogram(values, "v", bins, ["g"]).toPandas()
