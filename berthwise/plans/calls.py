@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from berthwise.operators.latest import latest_per_key
 from berthwise.operators.store import VersionedTable, upsert_latest
-from berthwise.session import state_path
+from berthwise.session import data_fingerprint, state_path
 from berthwise.sources import tables
 from berthwise.sources.csv_files import read_checked_csv, write_csv
 
@@ -111,7 +111,7 @@ def clean_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     report = {r["measure"]: r["rows"] for r in cleaning_report(calls).collect()}
     log.info("before cleaning: %s", report)
     cleaned = clean_calls(calls)
-    write_csv(cleaned, state_path(spark, data_dir, "exports", "clean_port_calls"))
+    write_csv(cleaned, clean_calls_export(spark, data_dir))
     return cleaned
 
 
@@ -239,7 +239,8 @@ CLEAN_CALLS_SCHEMA = T.StructType([tables.CALL_RECORDS[c] for c in ["call_id", *
 
 
 def clean_calls_export(spark: SparkSession, data_dir: str) -> str:
-    return state_path(spark, data_dir, "exports", "clean_port_calls")
+    """Folder of the export made from the present content of ``data_dir``."""
+    return state_path(spark, data_dir, "exports", data_fingerprint(spark, data_dir), "clean_port_calls")
 
 
 def read_clean_calls_csv(spark: SparkSession, path: str) -> DataFrame:

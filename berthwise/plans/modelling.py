@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from berthwise.plans import features as fx
 from berthwise.plans import vessels as vessels_plan
+from berthwise.session import data_fingerprint
 
 
 @dataclass
@@ -21,6 +22,7 @@ class ModellingData:
     frame: DataFrame  # numeric modelling frame: call_id, target, fourteen features
     split: DataFrame  # (call_id, split)
     folds: DataFrame  # (call_id, fold) of the training rows
+    fingerprint: str  # of the input folder when these were built
 
     def labelled(self) -> DataFrame:
         return self.frame.join(self.split, "call_id")
@@ -43,17 +45,20 @@ _CACHE: dict[tuple[str, str], ModellingData] = {}
 
 
 def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
-    """Build (or reuse within this application) the persisted modelling inputs of ``data_dir``."""
+    """Build the persisted modelling inputs of ``data_dir``, or reuse them while its files stay the same."""
     key = (spark.sparkContext.applicationId, data_dir)
+    fingerprint = data_fingerprint(spark, data_dir)
     if key in _CACHE:
-        return _CACHE[key]
+        if _CACHE[key].fingerprint == fingerprint:
+            return _CACHE[key]
+        release(spark, data_dir)
     level = StorageLevel.MEMORY_AND_DISK
     table = vessels_plan.modelling_table_from(spark, data_dir).persist(level)
     book = fx.codebook(table).persist(level)
     frame = fx.features_from_table(table, book).persist(level)
     split = fx.assign_split(frame).persist(level)
     folds = fx.assign_folds(split.where(F.col("split") == "train")).persist(level)
-    data = ModellingData(spark, data_dir, table, book, frame, split, folds)
+    data = ModellingData(spark, data_dir, table, book, frame, split, folds, fingerprint)
     _CACHE[key] = data
     return data
 

@@ -47,6 +47,20 @@ def dataset_tag(data_dir: str) -> str:
     return f"{leaf}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
 
 
+def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Short name for the present content of an input folder; it changes when a table's files do.
+
+    Taken from each table's name, time of change, size and number of files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = []
+    for entry in fs.listStatus(path):
+        total = fs.getContentSummary(entry.getPath())
+        seen.append((entry.getPath().getName(), entry.getModificationTime(), total.getLength(), total.getFileCount()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one persistent table, model or checkpoint that belongs to ``data_dir``."""
     return "/".join([shared_root(spark), dataset_tag(data_dir), *parts])
