@@ -31,7 +31,8 @@ def runs_by_phrase(
     """(phrase, first window, last window plus one) of runs of windows with the same smallest phrase.
 
     ``phrases`` are the hashes of all phrases of ``phrase`` values. Equal windows have equal
-    smallest phrases, wherever they stand. Runs never cross documents.
+    smallest phrases, wherever they stand. Runs never cross documents, and have at most ``width``
+    windows, so that the first and the last window hold all values of a run.
     """
     inside = columnar.window_starts(first, width)
     if not len(inside):
@@ -43,6 +44,9 @@ def runs_by_phrase(
     low = np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
     low = low[inside]
     begins = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (inside[1:] != inside[:-1] + 1)]))
+    # In text that keeps repeating a phrase a run could go on; it is cut after ``width`` windows.
+    place = np.arange(len(inside)) - np.repeat(begins, np.diff(begins, append=len(inside)))
+    begins = np.flatnonzero(place % width == 0)
     ends = np.append(begins[1:], len(inside)) - 1
     return low[begins], inside[begins], inside[ends] + 1
 

@@ -56,6 +56,16 @@ def test_repeated_passages_equal_brute_force(documents, nothing, texts):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_what_differs_amid_a_refrain_is_kept(spark):
+    made = []
+    for i in range(12):
+        refrain = " ".join(f"w{i}x{j}" for j in range(9))
+        made += [" ".join([refrain] * 6 + [f"only{i}{side}"] + [refrain] * 6) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert got == {i: t.split()[54] for i, t in enumerate(made)}
+
+
 def test_repeated_strings_equal_brute_force(documents, nothing, texts):
     got = {r["doc_id"]: r for r in substrings.remove_repeated_strings(documents).collect()}
     seen: set[bytes] = set()
