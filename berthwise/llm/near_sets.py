@@ -36,9 +36,9 @@ _GROUP_ROWS = 10_000
 # Neighbours in a signature group that a set is compared with.
 _NEIGHBOURS = 2
 # The lowest hashes of a set kept as its sketch, and the share of them that two sets must have in
-# common to be compared in full. Sets at the threshold have 85% on average; 60% is five standard
-# errors off.
-_SKETCH, _SKETCH_SHARE = 64, 0.6
+# common to be compared in full. If one text is three quarters of the other, they have 75% on
+# average; 40% is over six standard errors off.
+_SKETCH, _SKETCH_SHARE = 64, 0.4
 # Low bits of a shingle hash that tell shingles apart; the high ones number documents in a slice.
 _HASH_BITS = 50
 

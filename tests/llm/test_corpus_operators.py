@@ -111,6 +111,17 @@ def test_near_duplicate_groups_equal_brute_force(documents, nothing, texts):
     assert near_sets.near_components(nothing).count() == 0
 
 
+def groups_of(spark, made: list[str]) -> list[int]:
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    return [r["component_id"] for r in near_sets.near_components(rows).orderBy("doc_id").collect()]
+
+
+def test_a_text_cut_short_by_a_quarter_is_linked(spark):
+    # Of the 64 lowest shingle hashes these two have unusually few in common.
+    text = [f"74.{k}" for k in range(1204)]
+    assert groups_of(spark, [" ".join(text), " ".join(text[:904])]) == [0, 0]
+
+
 def test_benchmark_passages_equal_brute_force(spark, documents, nothing, texts):
     items = [("7", texts[2]), ("10", texts[3]), ("x", "kadan  LOFEL!"), ("e", ""), (None, "ka"), ("n", None), ("7", texts[2])]
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
