@@ -1,10 +1,9 @@
 """Link documents whose five-word shingle sets overlap by at least three quarters.
 
-PartEnum signatures find the candidates: the space of shingles is cut into more parts than two
-linked sets of one size band can differ in, so at least one part holds the same shingles in both,
-and the hash of a part's content is a signature both share. Candidates that share a signature are
-compared through a few partners each, never all with all, and every link is checked on the whole
-sets. Documents with equal sets count as one until the end.
+The signatures of a set are its rarest shingles: a quarter of the set and one more. Two linked sets
+differ in so few shingles that they always share a signature. Links are found by comparing the
+sets of a signature through a few partners each, and every link is checked on the whole sets.
+Documents with equal sets count as one until the end.
 """
 
 from __future__ import annotations
@@ -25,12 +24,9 @@ from berthwise.session import cut_lineage
 WORDS = 5
 #: Intersection over union at and above which two documents are linked, in hundredths.
 SIMILAR = 75
-# Set sizes within one band differ by at most this factor; a set also signs for the bands below
-# its own that a linked set can be in.
-_BAND = 1.0 / 0.75
-# Parts signed per set and band. Parts are cut by hash, so linked sets at the very threshold agree
-# in about 40% of them, and 40 parts miss such a link once in 10^9; smaller sets sign all parts.
-_SIGNED = 40
+# Shingles are counted in one of so many documents, and the most frequent ones are signed last, so
+# that a line of many documents does not bring them all together. The result does not depend on it.
+_SAMPLED, _COMMON_SHINGLES = 16, 100_000
 # Larger signature groups are split before their members are put in order.
 _GROUP_ROWS = 10_000
 # Neighbours in a signature group that a set is compared with.
@@ -69,58 +65,46 @@ def _set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return columnar.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _band_parts(band: np.ndarray) -> np.ndarray:
-    """Parts for linked sets whose smaller one is in the band: a tenth more than they can differ in.
+def _signatures(shingles: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(signatures of all sets, rarest first, first signature of each set plus the total).
 
-    Sets a and b differ in at most (|a| + |b|) * (1 - J) / (1 + J) shingles, and the larger has at
-    most |a| / J.
+    ``common`` are frequent shingles in ascending order. The order of shingles is the same for all
+    sets, so the first shingle that two linked sets share is among the signatures of both.
     """
-    smaller = _BAND ** (band + 1)
-    most = smaller * (1 + 1 / 0.75) * 0.25 / 1.75
-    return np.ceil(1.1 * most + 1).astype(np.int64)
+    size = np.diff(first)
+    doc = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    last = np.isin(shingles, common).astype(np.uint64)
+    order = np.argsort(doc << np.uint64(1) | last, kind="stable")
+    signed = np.where(size > 0, size * (100 - SIMILAR) // 100 + 1, 0)
+    at = np.concatenate([[0], np.cumsum(signed)])
+    picked = np.arange(at[-1]) + np.repeat(first[:-1] - at[:-1], signed)
+    return shingles[order[picked]], at
 
 
-def _signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document, signature) of every signed part, in the order of documents."""
-    size = np.diff(first)
-    doc = np.repeat(np.arange(len(size)), size)
-    own = np.floor(np.log(np.maximum(size, 1)) / np.log(_BAND) + 1e-9).astype(np.int64)
-    place = shingles.astype(np.float64) / (1 << _HASH_BITS)
-    mixed = columnar.mix(shingles + np.uint64(7))
-    docs, signatures = [], []
-    for band in (own, own - 1):
-        parts = np.maximum(_band_parts(band), 1)
-        # Sets are sorted by hash, so equal stretches of the hash range are the parts. Evenly
-        # spaced ones are signed, the same in all sets of the band.
-        part, step = (place * parts[doc]).astype(np.int64), np.maximum(parts, _SIGNED)[doc]
-        signed = (part * _SIGNED // step != (part - 1) * _SIGNED // step) | (parts[doc] <= _SIGNED)
-        where = np.flatnonzero(signed & (band[doc] >= 0))
-        if not len(where):
-            continue
-        at = doc[where] * (1 << 32) + part[where]
-        begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        d, p = doc[where[begins]], part[where[begins]]
-        label = columnar.mix((band[d] * (1 << 40) + p).astype(np.uint64) + np.uint64(1))
-        docs.append(d)
-        signatures.append(columnar.mix(np.add.reduceat(mixed[where], begins) ^ label))
-    if not docs:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    order = np.argsort(np.concatenate(docs), kind="stable")
-    return np.concatenate(docs)[order], np.concatenate(signatures)[order]
+def _common_shingles(docs: DataFrame) -> np.ndarray:
+    """The most frequent shingles of a sample of the documents, in ascending order."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in columnar.slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text"))[0].view(np.int64))], ["shingle"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.where(F.col("n") > 2).orderBy(F.desc("n"), "shingle").limit(_COMMON_SHINGLES)
+    return np.sort(np.array([r["shingle"] for r in most.select("shingle").collect()], np.uint64))
 
 
 _DESCRIBED = "doc_id long, n_shingles long, set_key long, sketch array<int>, signatures array<long>"
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in columnar.slices(batches):
         shingles, first = shingle_sets(batch.column("text"))
         size = np.diff(first)
         lowest = np.concatenate([[0], np.cumsum(np.minimum(size, _SKETCH))])
         picked = np.arange(lowest[-1]) + np.repeat(first[:-1] - lowest[:-1], np.diff(lowest))
         sketch = pa.array((shingles[picked] >> np.uint64(_HASH_BITS - 31)).astype(np.int32))
-        doc, signatures = _signatures(shingles, first)
-        at = np.searchsorted(doc, np.arange(len(size) + 1))
+        signatures, at = _signatures(shingles, first, common)
         columns = [
             batch.column("doc_id"),
             pa.array(size),
@@ -160,10 +144,11 @@ def _pairs(partners: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are linked."""
-    a = nodes.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"))
-    b = nodes.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"))
+    a = nodes.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"), F.col("size").alias("m"))
+    b = nodes.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"), F.col("size").alias("n"))
+    near = F.least("m", "n") * 100 >= F.greatest("m", "n") * SIMILAR
     alike = F.size(F.array_intersect("x", "y")) >= F.least(F.size("x"), F.size("y")) * _SKETCH_SHARE
-    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(alike).select("a", "b"))
+    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(near & alike).select("a", "b"))
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = checked_side(nodes.join(ends, "set_key").select("set_key", "doc_id"))
     picked = documents.join(wanted, "doc_id").select("set_key", "text")
@@ -182,19 +167,23 @@ def near_components(documents: DataFrame) -> DataFrame:
     with nothing. Repeated rows are kept and share a component.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    described = cut_lineage(docs.mapInArrow(_describe, _DESCRIBED))
+    common = _common_shingles(docs)
+    described = cut_lineage(docs.mapInArrow(lambda batches: _describe(batches, common), _DESCRIBED))
     nodes = described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
     )
     # One of a set's four lowest hashes, the same for a whole signature group, orders the group:
     # similar sets mostly have it in common and come to stand side by side.
-    signed = described.select("set_key", "sketch", F.explode("signatures").alias("signature")).select(
-        "set_key", "signature", F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low")
+    signed = described.dropDuplicates(["set_key"]).select(
+        "set_key", "sketch", F.col("n_shingles").alias("size"), F.posexplode("signatures").alias("place", "signature")
+    ).select(
+        "set_key", "signature", "size", "place",
+        F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low"),
     )
     groups = signed.groupBy("signature").agg(
         F.min("set_key").alias("head"), F.max("set_key").alias("tail")
     )
-    hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature").distinct())
+    hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature"))
     # First every set is compared with the first and the last set of its signature groups; for a
     # large group of copies these are the same few in all signatures.
     ends = hits.select("set_key", F.explode(F.array("head", "tail")).alias("other"))
@@ -205,7 +194,7 @@ def near_components(documents: DataFrame) -> DataFrame:
     # large group meets dozens of partners that way.
     # Groups of up to three sets are settled already.
     large = hits.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 3)
-    hits = cut_lineage(hits.select("signature", "set_key", "low").join(large, "signature"))
+    hits = hits.drop("head", "tail").join(large, "signature")
     split = F.pmod(F.xxhash64("low"), F.ceil(F.col("n") / _GROUP_ROWS))
     order = Window.partitionBy("signature", "_split").orderBy("low", F.xxhash64("signature", "set_key"))
     me = F.struct("component", "set_key")

@@ -116,6 +116,14 @@ def groups_of(spark, made: list[str]) -> list[int]:
     return [r["component_id"] for r in near_sets.near_components(rows).orderBy("doc_id").collect()]
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    made = []
+    for i in range(400):  # three of four shingles in common
+        text = [f"w{i}x{k}" for k in range(8)]
+        made += [" ".join(text[:7]), " ".join(text)]
+    assert groups_of(spark, made) == [i - i % 2 for i in range(len(made))]
+
+
 def test_a_text_cut_short_by_a_quarter_is_linked(spark):
     # Of the 64 lowest shingle hashes these two have unusually few in common.
     text = [f"74.{k}" for k in range(1204)]
