@@ -1,9 +1,10 @@
 """Link documents whose five-word shingle sets overlap by at least three quarters.
 
 The signatures of a set are its rarest shingles: a quarter of the set and one more. Two linked sets
-differ in so few shingles that they always share a signature. Links are found by comparing the
-sets of a signature through a few partners each, and every link is checked on the whole sets.
-Documents with equal sets count as one until the end.
+differ in so few shingles that they always share a signature. Most links are found by comparing the
+sets of a signature through a few partners each; then all sets of a signature that are still in
+different components are compared. Every link is checked on the whole sets. Documents with equal
+sets count as one until the end.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILAR = 75
 _SAMPLED, _COMMON_SHINGLES = 16, 100_000
 # Larger signature groups are split before their members are put in order.
 _GROUP_ROWS = 10_000
+# Sets of a signature group that one task pairs with those outside its largest component.
+_SPLIT_ROWS = 1_000
 # Neighbours in a signature group that a set is compared with.
 _NEIGHBOURS = 2
 # The lowest hashes of a set kept as its sketch, and the share of them that two sets must have in
@@ -159,6 +162,43 @@ def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFra
     return cut_lineage(compared.mapInArrow(_overlap, "a long, b long"))
 
 
+def _across(hits: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs (set_key, other) that share a signature, can be linked and are in different components.
+
+    One of the two is always outside the largest component of the signature, so only those sets are
+    paired with the others. Of two linked sets, at least one signature they share leaves enough
+    shingles after it in both.
+    """
+    members = (
+        hits.join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
+        .select("signature", "set_key", "component", "size", "place")
+    )
+    parts = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("signature").agg(
+        F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components")
+    )
+    members = cut_lineage(members.join(mixed.where("components > 1").drop("components"), "signature"))
+    # A large group is dealt over several tasks, and its outside sets go to each of them.
+    splits = F.ceil(F.col("n") / _SPLIT_ROWS).cast("int")
+    outside = members.where(F.col("component") != F.col("main")).select(
+        "signature", "set_key", F.col("component").alias("_component"), F.col("size").alias("_size"),
+        F.col("place").alias("_place"), F.explode(F.sequence(F.lit(0), splits - 1)).alias("_split"),
+    )
+    others = members.select(
+        "signature", F.col("set_key").alias("other"), "component", "main", "size", "place",
+        F.pmod(F.xxhash64("set_key"), splits).cast("int").alias("_split"),
+    )
+    left = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
+    return (
+        outside.join(others, ["signature", "_split"])
+        .where(F.col("component") != F.col("_component"))
+        .where((F.col("component") == F.col("main")) | (F.col("set_key") < F.col("other")))
+        .where(left * (100 + SIMILAR) >= (F.col("size") + F.col("_size")) * SIMILAR)
+        .select("set_key", "other")
+    )
+
+
 def near_components(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
@@ -207,7 +247,9 @@ def near_components(documents: DataFrame) -> DataFrame:
         .where(F.col("near.component") != F.col("component"))
     )
     more = _linked(_pairs(beside.select("set_key", F.col("near.set_key").alias("other"))), docs, nodes)
-    found = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
+    links = links.unionByName(more)
+    rest = _linked(_pairs(_across(hits, connected_components(links))), docs, nodes)
+    found = connected_components(links.unionByName(rest)).withColumnRenamed("node", "set_key")
     whole = nodes.join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = whole.join(smallest, "component").select("set_key", "component_id")

@@ -130,6 +130,24 @@ def test_a_text_cut_short_by_a_quarter_is_linked(spark):
     assert groups_of(spark, [" ".join(text), " ".join(text[:904])]) == [0, 0]
 
 
+def test_copies_like_few_of_a_large_family_join_it(spark):
+    rng = random.Random(5)
+    base = [f"b{k}" for k in range(204)]
+
+    def altered(text: list[str], places: list[int], name: str) -> list[str]:
+        return [f"{name}.{k}" if k in places else x for k, x in enumerate(text)]
+
+    # A member differs from the base in 10 of 200 shingles, and its own copy from it in 25 more;
+    # the copy is like that one member, and like no other.
+    spots = list(range(5, 199, 5))
+    made = []
+    for i in range(300):
+        places = rng.sample(spots, 7)
+        member = altered(base, places[:2], f"m{i}")
+        made += [" ".join(member), " ".join(altered(member, places[2:], f"c{i}"))]
+    assert set(groups_of(spark, made)) == {0}
+
+
 def test_benchmark_passages_equal_brute_force(spark, documents, nothing, texts):
     items = [("7", texts[2]), ("10", texts[3]), ("x", "kadan  LOFEL!"), ("e", ""), (None, "ka"), ("n", None), ("7", texts[2])]
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
