@@ -23,6 +23,10 @@ from berthwise.llm import columnar
 WINDOW = 35
 # Words in the phrases by which windows are grouped.
 _PHRASE = 8
+# Half of the characters that can stand for words.
+_HALF = 550_000
+# Words from which on a passage is cut in two or more.
+_PIECE = 1_000
 
 
 def runs_by_phrase(
@@ -114,17 +118,29 @@ def _occurrences(numbers: np.ndarray, first: np.ndarray, removed: np.ndarray) ->
     lo, hi, _ = columnar.spans(removed, first)
     if not len(lo):
         return removed
-    # Words become characters; the range of surrogates is left out.
+    # Words become characters, or two each when there are more words than characters. The second one
+    # is never a first one, so passages are found at whole words only.
+    size = 1 if numbers.max() < 2 * _HALF else 2
+    if size == 2:
+        numbers = np.stack([numbers // _HALF, numbers % _HALF + _HALF], axis=1).ravel()
+    # The range of surrogates is left out.
     text = (numbers + 0x20 + 0x800 * (numbers + 0x20 >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
     automaton = ahocorasick.Automaton()
-    for passage in {text[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)}:
-        automaton.add_word(passage, len(passage))
+    # Long passages are cut, as the automaton's depth is limited by the stack. Every piece is longer
+    # than a window, so it occurs only where windows recur.
+    pieces = np.maximum((hi - lo) // _PIECE, 1)
+    begins = np.repeat(lo, pieces) + _PIECE * _expand(np.zeros_like(pieces), pieces)
+    ends = np.append(begins[1:], 0)
+    ends[np.cumsum(pieces) - 1] = hi
+    for passage in {text[a * size : b * size] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)}:
+        automaton.add_word(passage, len(passage) // size)
     automaton.make_automaton()
-    step = np.zeros(len(numbers) + 1, np.int64)
+    step = np.zeros(len(removed) + 1, np.int64)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-        for end, length in automaton.iter(text, a, b):
-            step[end + 1 - length] += 1
-            step[end + 1] -= 1
+        for end, length in automaton.iter(text, a * size, b * size):
+            stop = (end + 1) // size
+            step[stop - length] += 1
+            step[stop] -= 1
     return np.cumsum(step[:-1]) > 0
 
 

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from berthwise.llm import contamination, language, mixing, near_sets, passages, quality, sharding, site_lines, substrings
@@ -66,6 +67,13 @@ def test_what_differs_amid_a_refrain_is_kept(spark):
     assert got == {i: t.split()[54] for i, t in enumerate(made)}
 
 
+def test_passages_may_have_more_words_than_there_are_characters():
+    passage = np.arange(1, 1_200_001)
+    numbers, first = np.concatenate([passage, [0], passage, [0]]), np.array([0, len(passage), 2 * len(passage) + 2])
+    removed = np.arange(len(numbers)) < len(passage)
+    assert (passages._occurrences(numbers, first, removed) == (numbers > 0)).all()
+
+
 def test_repeated_strings_equal_brute_force(documents, nothing, texts):
     got = {r["doc_id"]: r for r in substrings.remove_repeated_strings(documents).collect()}
     seen: set[bytes] = set()
