@@ -44,6 +44,15 @@ def _phrases(data: np.ndarray) -> np.ndarray:
     return total
 
 
+def _contents(phrases: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Hash of the text of each run: its first and last string hold all of its bytes."""
+    total = (hi - lo).astype(np.uint64)
+    for at in (lo, hi - 1):
+        for k in (*range(0, LENGTH - _PHRASE, _PHRASE), LENGTH - _PHRASE):
+            total = columnar.mix(total * np.uint64(3) + phrases[at + k])
+    return total
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in columnar.slices(batches):
         data, at = columnar.utf8(batch.column("text"))
@@ -54,32 +63,36 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = np.searchsorted(at, lo, side="right") - 1
         columns = [
             pa.array(phrase.view(np.int64)),
+            pa.array(_contents(phrases, lo, hi).view(np.int64)),
             pa.array(weight),
+            batch.column("doc_id").take(pa.array(doc)),
             batch.column("key").take(pa.array(doc)),
             pa.array((lo - at[doc]).astype(np.int32)),
             pa.array((hi - at[doc]).astype(np.int32)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["phrase", "weight", "key", "start", "stop"])
+        yield pa.RecordBatch.from_arrays(columns, ["phrase", "content", "weight", "doc_id", "key", "start", "stop"])
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of every run that may hold a repeated string."""
+    """The text of every run that may hold a repeated string; it is empty for copies of earlier runs."""
     for batch in columnar.slices(batches):
         data, at = columnar.utf8(batch.column("text"))
         row = pc.list_parent_indices(batch.column("runs")).to_numpy()
         runs = batch.column("runs").flatten()
         start, stop = (runs.field(n).to_numpy(zero_copy_only=False) for n in ("start", "stop"))
         raw, lo = data.tobytes(), at[row] + start
-        parts = [raw[a:b] for a, b in zip(lo.tolist(), (at[row] + stop + LENGTH - 1).tolist(), strict=True)]
+        ends = np.where(runs.field("copy").to_numpy(zero_copy_only=False), lo, at[row] + stop + LENGTH - 1)
+        parts = [raw[a:b] for a, b in zip(lo.tolist(), ends.tolist(), strict=True)]
         where = pa.array(row)
         columns = [
             runs.field("phrase"),
             batch.column("doc_id").take(where),
             batch.column("key").take(where),
             runs.field("start"),
+            runs.field("stop"),
             pa.array(parts, pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["phrase", "doc_id", "key", "start", "region"])
+        yield pa.RecordBatch.from_arrays(columns, ["phrase", "doc_id", "key", "start", "stop", "region"])
 
 
 def _dense(keys: np.ndarray) -> np.ndarray:
@@ -211,7 +224,9 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held, size = [], 0
     for batch in batches:
-        for part in columnar.slices([batch], "region"):
+        copy = pc.equal(pc.binary_length(batch.column("region")), 0)
+        yield batch.filter(copy).select(["key", "start", "stop"])
+        for part in columnar.slices([batch.filter(pc.invert(copy))], "region"):
             held.append(part)
             size += part.column("region").nbytes
             if size >= _BLOCK_BYTES:
@@ -243,31 +258,41 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array(kept, pa.binary())], names)
 
 
-def remove_repeated_strings(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept`` of every document.
-
-    A byte is removed when a LENGTH-byte string over it also starts earlier: in a document with a
-    smaller doc_id, or further up in the same one. The first occurrence stays. What counts is the
-    input, not what is left. ``kept`` is binary because a cut can fall inside a character. Null
-    texts count as empty. Repeated rows of one document are the same document and get the same
-    result.
-    """
-    docs = documents.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
-    runs = docs.select("key", "text").mapInArrow(_runs, "phrase long, weight long, key long, start int, stop int")
+def _regions_by_phrase(docs: DataFrame) -> DataFrame:
+    """The runs that may hold a repeated string, with the text of the first of equal ones only."""
+    runs = docs.select("doc_id", "key", "text").mapInArrow(
+        _runs, "phrase long, content long, weight long, doc_id long, key long, start int, stop int"
+    )
     # A window counts the runs of a phrase where they meet, so that they are moved once.
     met = F.sum("weight").over(Window.partitionBy("phrase"))
+    place = F.struct("doc_id", "key", "start")
+    earliest = F.min(place).over(Window.partitionBy("phrase", "content"))
     found = (
         runs.withColumn("met", met)
         .where("met > 1")
+        .withColumn("copy", ~place.eqNullSafe(earliest))
         .groupBy("key")
-        .agg(F.collect_set(F.struct("phrase", "start", "stop")).alias("runs"))
+        .agg(F.collect_set(F.struct("phrase", "start", "stop", "copy")).alias("runs"))
     )
-    regions = (
+    return (
         docs.join(found, "key").dropDuplicates(["key"])
-        .mapInArrow(_regions, "phrase long, doc_id long, key long, start int, region binary")
+        .mapInArrow(_regions, "phrase long, doc_id long, key long, start int, stop int, region binary")
         .repartition("phrase")
         .sortWithinPartitions("phrase", "doc_id", "key", "start")
     )
+
+
+def remove_repeated_strings(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept`` of every document.
+
+    A byte is removed when a LENGTH-byte string over it also starts earlier: in a document with a
+    smaller doc_id, or further up in the same one. The first occurrence stays. What counts is the
+    input, not what is left. ``kept`` is binary because a cut can fall inside a character. Null
+    texts count as empty. Repeated rows of one document are the same document and get the same
+    result.
+    """
+    docs = documents.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    regions = _regions_by_phrase(docs)
     repeats = (
         regions.mapInArrow(_resolve, "key long, start int, stop int")
         .groupBy("key")

@@ -89,6 +89,13 @@ def test_repeated_strings_equal_brute_force(documents, nothing, texts):
     assert substrings.remove_repeated_strings(nothing).count() == 0
 
 
+def test_the_text_of_equal_regions_is_moved_once(spark):
+    text = " ".join(VOCABULARY)
+    docs = spark.createDataFrame([(i, text, i) for i in range(50)], "doc_id long, text string, key long")
+    moved = substrings._regions_by_phrase(docs).where("length(region) > 0")
+    assert [r["doc_id"] for r in moved.select("doc_id").distinct().collect()] == [0]
+
+
 def test_merged_transforms_tell_equal_strings_apart(monkeypatch):
     monkeypatch.setattr(substrings, "_SHARD_BYTES", 300)
     rng = random.Random(1)
