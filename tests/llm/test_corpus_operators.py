@@ -152,14 +152,13 @@ def test_copies_like_few_of_a_large_family_join_it(spark):
     def altered(text: list[str], places: list[int], name: str) -> list[str]:
         return [f"{name}.{k}" if k in places else x for k, x in enumerate(text)]
 
-    # A member differs from the base in 10 of 200 shingles, and its own copy from it in 25 more;
-    # the copy is like that one member, and like no other.
+    # A member differs from the base in 10 of 200 shingles, and a copy in 25; the copy is like those
+    # few members that are altered in the same places, and shares no shingle with them alone.
     spots = list(range(5, 199, 5))
     made = []
     for i in range(300):
-        places = rng.sample(spots, 7)
-        member = altered(base, places[:2], f"m{i}")
-        made += [" ".join(member), " ".join(altered(member, places[2:], f"c{i}"))]
+        places = rng.sample(spots, 5)
+        made += [" ".join(altered(base, places[:2], f"m{i}")), " ".join(altered(base, places, f"c{i}"))]
     assert set(groups_of(spark, made)) == {0}
 
 
