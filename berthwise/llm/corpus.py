@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm import contamination, language, main_text, mixing, near_sets, passages, quality, sharding, site_lines, substrings
+from berthwise.llm import (
+    contamination,
+    divergence,
+    fill_middle,
+    language,
+    main_text,
+    mixing,
+    near_sets,
+    passages,
+    quality,
+    sharding,
+    site_lines,
+    substrings,
+)
 
 SHARDS = 8
 
@@ -103,3 +116,13 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings that occur earlier, as a digest."""
     cleaned = substrings.remove_repeated_strings(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut, form and digests of every document's fill-in-the-middle text and of its way back."""
+    return fill_middle.round_trip_digests(fill_middle.training_pieces(_table(spark, data_dir, "documents")))
