@@ -23,6 +23,8 @@ PLAIN_PERCENT = 10
 SUFFIX_FIRST_PERCENT = 20
 #: Code points in a piece, without its marker.
 PIECE_CHARS = 1 << 15
+#: Bytes of text that are sorted in one task.
+PARTITION_BYTES = 32 << 20
 
 LAYOUT = "doc_id long, n long, form string, prefix_chars long, middle_chars long"
 
@@ -89,13 +91,17 @@ def training_pieces(documents: DataFrame, seed: int = 1, partitions: int | None
     """All training texts as pieces in writing order, each document's pieces one after the other.
 
     A piece is ``((row, segment, number), (text, layout))``. ``layout`` holds the values of
-    ``LAYOUT`` in the first piece of a document and is None in the others.
+    ``LAYOUT`` in the first piece of a document and is None in the others. Unless told otherwise,
+    there are as many partitions as keep the texts of one within ``PARTITION_BYTES``.
     """
+    if partitions is None:
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        partitions = size // PARTITION_BYTES + 1
     laid_out = lay_out(documents, seed)
     content = F.xxhash64("doc_id", "text").alias("content")
     rows = laid_out.select(content, "text", *(c for c in laid_out.columns if c != "text")).rdd
     pieces = rows.mapPartitionsWithIndex(_cut)
-    return pieces.repartitionAndSortWithinPartitions(partitions or rows.getNumPartitions(), _partition)
+    return pieces.repartitionAndSortWithinPartitions(partitions, _partition)
 
 
 def _digest_and_return(pieces: Iterable[Piece]) -> Iterator[Piece]:
