@@ -6,7 +6,7 @@ file or a folder of Parquet parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise.llm import (
@@ -18,6 +18,7 @@ from berthwise.llm import (
     mixing,
     near_sets,
     passages,
+    personal_data,
     quality,
     sharding,
     site_lines,
@@ -126,3 +127,19 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut, form and digests of every document's fill-in-the-middle text and of its way back."""
     return fill_middle.round_trip_digests(fill_middle.training_pieces(_table(spark, data_dir, "documents")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what has a strict form, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.STRICT]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
