@@ -41,7 +41,7 @@ _WORD = r"\p{Lu}\p{Ll}++"
 CANDIDATES = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++{_AT}{_HOST}(?:{_DOT}{_HOST})++",
     "phone": r"(?<![\w+.)-])(?<![0-9+)][\x20(.-]{1,2})\(?[0-9]{2,5}\)?[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![\x20.-]?[0-9]|\w)",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLES})\.?\x20{_WORD}|{_WORD}[\x20-]{_WORD})(?:[\x20-]{_WORD}){{0,2}}+(?!\p{{L}})",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLES})\.?\x20{_WORD}|{_WORD}[\x20-](?!(?:{_TITLES})\b){_WORD})(?:[\x20-]{_WORD}){{0,2}}+(?!\p{{L}})",
 }
 
 #: Endings of host names, calling codes and first names that count as known.
