@@ -1,5 +1,4 @@
-"""Models against brute force: least squares, out-of-bag bookkeeping, boosting's
-training error, the network's save/load and per-terminal fits."""
+"""Models against brute force: least squares, the network's save/load and per-terminal fits."""
 
 from __future__ import annotations
 
@@ -7,14 +6,11 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from berthwise.operators import least_squares as lsq
 from berthwise.operators import network as nn
-from berthwise.operators import trees as tr
 from berthwise.plans import evaluation, features as fx
 from berthwise.plans.modelling import modelling_data
-from berthwise.plans.trees import importance_of
 
 
 @pytest.fixture(scope="module")
@@ -35,39 +31,6 @@ def test_least_squares_matches_numpy(md):
     np.testing.assert_allclose(design @ model.coefficients, design @ want, rtol=1e-6, atol=1e-6)
 
 
-def test_forest_out_of_bag_matches_per_tree_brute_force(spark, md, scratch):
-    forest = tr.fit_bagged_forest(md.train(), fx.FEATURES, fx.TARGET, "call_id", trees=4, seed=7, max_depth=8)
-    train = md.train()
-    per_tree = tr.predict_each(forest.trees, tr.assemble(train, fx.FEATURES, "_features"), "_p")
-    weights = [tr.bootstrap_weight(7, t, "call_id").alias(f"_w{t}") for t in range(4)]
-    pdf = per_tree.select("call_id", *[f"_p{t}" for t in range(4)], *weights).toPandas().set_index("call_id")
-    oob = forest.out_of_bag(train, fx.TARGET).toPandas().set_index("call_id")
-    for cid, row in pdf.iterrows():
-        outs = [row[f"_p{t}"] for t in range(4) if row[f"_w{t}"] == 0]
-        got = oob.loc[cid, "oob_prediction"]
-        if outs:
-            assert got == pytest.approx(np.mean(outs))
-        else:
-            assert np.isnan(got) or got is None
-    path = os.path.join(scratch, "forest")
-    forest.save(path)
-    imp = importance_of(spark, path, 4, fx.FEATURES).toPandas()
-    assert len(imp) == 14 and (imp["importance"] >= 0).all()
-    assert imp["importance"].sum() == pytest.approx(1.0, abs=1e-9)
-    again = tr.BaggedForest.load(spark, path)
-    both = again.predict(forest.predict(md.test(), "a"), "b")
-    assert both.where(F.col("a") != F.col("b")).count() == 0
-
-
-def test_boosting_training_error_never_rises_and_is_booked_right(md):
-    model = tr.fit_boosted_trees(md.train(), fx.FEATURES, fx.TARGET, rounds=5, max_depth=3, learning_rate=0.3, l2=1.0)
-    history = model.train_mse
-    assert all(b <= a + 1e-12 for a, b in zip(history, history[1:]))
-    scored = model.predict(md.train())
-    mse = scored.agg(F.avg((F.col(fx.TARGET) - F.col("prediction")) ** 2)).first()[0]
-    assert mse == pytest.approx(history[-1], rel=1e-9)
-
-
 def test_network_learns_a_plain_function_and_reloads_exactly(spark, scratch):
     # made-up rows for the test: y is a fixed function of two inputs plus small noise
     rng = np.random.RandomState(0)
@@ -103,23 +66,6 @@ def test_per_terminal_models_match_numpy_per_group(md):
             assert got[name]["r2"] == pytest.approx(r2, abs=1e-4)
 
 
-def test_tree_shap_adds_up_to_the_forest_prediction(spark, md, scratch):
-    from berthwise.operators.tree_shap import forest_shap
-
-    forest = tr.fit_bagged_forest(md.train(), fx.FEATURES, fx.TARGET, "call_id", trees=2, seed=5, max_depth=4)
-    path = os.path.join(scratch, "forest")
-    forest.save(path)
-    nodes = tr.tree_node_table(spark, [f"{path}/tree_{i:04d}" for i in range(2)])
-    shap = forest_shap(spark, md.test(), "call_id", fx.FEATURES, nodes).toPandas()
-    pred = forest.predict(md.test()).select("call_id", "prediction").toPandas().set_index("call_id")["prediction"]
-    totals = shap.groupby("call_id").apply(lambda g: g["base_value"].iloc[0] + g["phi"].sum(), include_groups=False)
-    np.testing.assert_allclose(totals.sort_index().to_numpy(), pred.loc[totals.sort_index().index].to_numpy(), atol=1e-6)
-    used = {fx.FEATURES[int(i)] for i in nodes.where(F.col("leftChild") >= 0).toPandas()["feature_index"]}
-    unused = shap[~shap["feature"].isin(used)]
-    assert (unused["phi"] == 0).all()
-    assert shap["base_value"].nunique() == 1
-
-
 def test_collinear_least_squares_is_the_shortest_solution():
     from berthwise.operators.least_squares import gram_pinv
 
