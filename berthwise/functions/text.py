@@ -53,6 +53,12 @@ def normalize_vessel_key(c: str | Column) -> Column:
     return F.when(s.rlike(_VESSEL_NUMBER), s.cast("bigint"))
 
 
+def whole_key(c: str | Column) -> Column:
+    """Like ``normalize_vessel_key`` for a whole number of any length; null beyond a bigint."""
+    s = normalized_key_text(c)
+    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+
+
 def normalized_key_text(c: str | Column) -> Column:
     """The key text after stripping whitespace and one trailing '.0' (not validated)."""
     return F.regexp_replace(strip_text(c), r"\.0$", "")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.window import Window
 
 from berthwise.functions.text import (
     normalize_vessel_key,
+    whole_key,
     normalized_key_text,
     parse_measure,
     parse_whole,
@@ -103,7 +106,8 @@ def join_calls_to_vessels(clean: DataFrame, typed: DataFrame) -> DataFrame:
 
 def modelling_table(clean: DataFrame, typed: DataFrame) -> DataFrame:
     joined = join_calls_to_vessels(clean, typed).select("call_id", *MODELLING_COLUMNS)
-    return joined.dropna("any")
+    # dropna would also drop rows whose numbers are NaN; those are values
+    return joined.where(reduce(and_, (F.col(c).isNotNull() for c in joined.columns)))
 
 
 def modelling_table_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +295,7 @@ def _page_versions_of(wide: DataFrame, stored: DataFrame) -> DataFrame:
     first = wide.where(F.col("pos") == 0).join(stored.select("page_id", "fetched_at"), "page_id")
     keyed = first.select(
         "page_id",
-        normalize_vessel_key("imo").alias("imo_number"),
+        whole_key("imo").alias("imo_number"),
         strip_text("vessel_name").alias("vessel_name"),
         strip_text("flag").alias("flag"),
         parse_whole("year_of_build").alias("year_of_build"),

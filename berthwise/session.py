@@ -61,6 +61,11 @@ def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one persistent table, model or checkpoint that belongs to ``data_dir``."""
     return "/".join([shared_root(spark), dataset_tag(data_dir), *parts])

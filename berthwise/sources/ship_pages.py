@@ -7,7 +7,7 @@ broken markup found on real pages.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from berthwise.functions.markup import TolerantParser
 
 CONTAINER = {"tag": "div", "class": "ship-info-container", "style": "position: relative;"}
 TABLE = {"tag": "table", "class": "table ship-info", "style": "min-height: 710px;"}
@@ -23,7 +23,7 @@ def _matches(tag: str, attrs: list[tuple[str, str | None]], spec: dict[str, str]
     return a.get("class") == spec["class"] and a.get("style") == spec["style"]
 
 
-class _ShipInfoParser(HTMLParser):
+class _ShipInfoParser(TolerantParser):
     """Finds the first matching container, its first matching table, and that table's rows."""
 
     def __init__(self, container: dict[str, str], table: dict[str, str]):
