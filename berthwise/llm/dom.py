@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
 
 import numpy as np
 
+from berthwise.functions.markup import TolerantParser
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = frozenset("head script style noscript template svg iframe object select textarea datalist".split())
 _INLINE = frozenset(
@@ -49,7 +50,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 FEATURES = len(_TAG_GROUPS) + 15
 
 
-class Page(HTMLParser):
+class Page(TolerantParser):
     """A parsed page: parallel lists with one entry per block element or text block, parents first.
 
     Unclosed and wrongly nested tags end where a browser would roughly end them. Text blocks have

@@ -164,9 +164,11 @@ def identify(documents: DataFrame, models: dict[str, CharacterModel]) -> DataFra
         known = [CharacterModel(**f) for f in fields]
         place = np.zeros(1 << BITS * ORDER, np.int32)
         for batch in columnar.slices(batches):
-            gram, first = _grams(batch.column("text").to_pylist(), table)
+            texts = batch.column("text").to_pylist()
+            gram, first = _grams(texts, table)
             letters = np.diff(first)
-            ok = (letters > 0) & bool(known)
+            # Marks and emoji have symbols too, but don't make a text; the search ends at the first letter.
+            ok = np.array([any(map(str.isalpha, t or "")) for t in texts], bool) & bool(known)
             best = np.full(len(letters), len(known))
             score, accepted = np.zeros(len(letters)), np.zeros(len(letters), bool)
             if ok.any():

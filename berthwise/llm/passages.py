@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -125,6 +124,8 @@ def _occurrences(numbers: np.ndarray, first: np.ndarray, removed: np.ndarray) ->
         numbers = np.stack([numbers // _HALF, numbers % _HALF + _HALF], axis=1).ravel()
     # The range of surrogates is left out.
     text = (numbers + 0x20 + 0x800 * (numbers + 0x20 >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
+    import ahocorasick  # needed here only
+
     automaton = ahocorasick.Automaton()
     # Long passages are cut, as the automaton's depth is limited by the stack. Every piece is longer
     # than a window, so it occurs only where windows recur.

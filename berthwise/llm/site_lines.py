@@ -52,7 +52,12 @@ def shared_lines(documents: DataFrame, site: str, min_sites: int = MIN_SITES) ->
 
 def _hashes(text: Column) -> Column:
     """Hash of each trimmed line of the text, null for blank lines."""
-    return F.transform(_lines(text), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+
+    def hashed(line: Column) -> Column:
+        trimmed = F.btrim(line, F.lit(" \t\r\v\f"))
+        return F.when(trimmed != "", F.xxhash64(trimmed))
+
+    return F.transform(_lines(text), hashed)
 
 
 def remove_shared_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:

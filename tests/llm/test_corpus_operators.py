@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from berthwise.llm import contamination, language, mixing, near_sets, passages, quality, sharding, site_lines, substrings
+from berthwise.llm import contamination, dom, language, mixing, near_sets, passages, quality, sharding, site_lines, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, key string, shard string"
 VOCABULARY = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "so") for b in ("", "dan", "fel", "gor", "His", "jup", "t,")]
@@ -261,3 +261,22 @@ def test_languages_are_told_apart_and_strangers_rejected(spark, nothing):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert {r["lang_pred"] for r in language.identify(docs, language.fit_languages(nothing)).collect()} == {"und"}
     assert all(m.score(m.grams[-1]).max() < 0 for m in models.values())
+
+
+def test_marks_and_emoji_are_no_letters_but_rare_letters_are(spark):
+    models = language.fit_languages(spark.createDataFrame([("the ship", "en"), ("das Schiff", "de")], "text string, lang string"))
+    texts = ["❤️", "\U0001f3f4\U000e0067\U000e0062\U000e007f", "́ 12", "\U00030000", "the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["lang_pred"] for r in language.identify(docs, models).orderBy("doc_id").collect()]
+    assert found[:3] == ["und"] * 3 and found[3] in ("de", "en") and found[4] == "en"
+
+
+def test_shared_lines_may_differ_in_white_space_around_them(spark):
+    texts = [("\tAll rights reserved\nown one", "a"), ("own two\n All rights reserved\r", "b"), ("All rights reserved", "c")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = [r["text"] for r in site_lines.remove_shared_lines(docs).orderBy("doc_id").collect()]
+    assert found == ["own one", "own two", ""]
+
+
+def test_a_page_with_a_broken_declaration_is_still_parsed():
+    assert "kept" in dom.Page("<p>kept</p><![foo]><p>too</p>").texts
