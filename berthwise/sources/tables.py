@@ -80,6 +80,14 @@ TERMINAL_SHEET = T.StructType(
     ]
 )
 
+TERMINAL_POSITIONS = T.StructType(
+    [
+        T.StructField("terminal_name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "call_records": CALL_RECORDS,
     "vessel_particulars": VESSEL_PARTICULARS,
@@ -87,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "weather_responses": WEATHER_RESPONSES,
     "vessel_ids": VESSEL_IDS,
     "terminal_sheet": TERMINAL_SHEET,
+    "terminal_positions": TERMINAL_POSITIONS,
 }
 
 
@@ -122,3 +131,7 @@ def vessel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "terminal_sheet")
+
+
+def terminal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "terminal_positions")

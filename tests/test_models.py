@@ -82,6 +82,8 @@ def test_incomplete_beta_against_closed_forms():
     for x in (0.0, 0.01, 0.3, 0.5, 0.9, 1.0):
         assert incomplete_beta(1.0, 3.0, x) == pytest.approx(1 - (1 - x) ** 3, abs=1e-14)
         assert incomplete_beta(0.5, 0.5, x) == pytest.approx(2 / np.pi * np.arcsin(np.sqrt(x)), abs=1e-13)
+    # where both ways of computing it meet
+    assert incomplete_beta(1.0, 7.0, 0.2) == pytest.approx(1 - 0.8**7, abs=1e-14)
 
 
 def test_skewness_and_kurtosis_scores_are_centred():

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, features, occupancy, profiling, vessels, weather
+from berthwise.plans import calls, distributions, features, history, occupancy, profiling, vessels, weather
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -38,6 +38,7 @@ CASES = [
     (weather.weather_response_rejects, weather.WEATHER_RESPONSE_REJECTS_SQL, ["response_id"]),
     (weather.weather_request_dates, weather.WEATHER_REQUEST_DATES_SQL, ["location", "day"]),
     (weather.daily_weather, weather.DAILY_WEATHER_SQL, ["location", "request_date"]),
+    (history.vessel_history_at_arrival, history.VESSEL_HISTORY_AT_ARRIVAL_SQL, ["call_id"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
         vessels.join_calls_to_vessels_raw,
@@ -67,7 +68,8 @@ def _same(got: pd.DataFrame, want: pd.DataFrame, keys: list[str]) -> None:
         if pd.api.types.is_float_dtype(b) or pd.api.types.is_float_dtype(a):
             np.testing.assert_allclose(a.astype(float), b.astype(float), rtol=1e-9, equal_nan=True, err_msg=c)
         elif pd.api.types.is_datetime64_any_dtype(b):
-            assert (pd.to_datetime(a).values == pd.to_datetime(b).values).all(), c
+            a, b = (pd.to_datetime(x).values.astype("datetime64[us]") for x in (a, b))
+            np.testing.assert_array_equal(a, b, err_msg=c)
         else:
             assert [None if pd.isna(x) else x for x in a] == [None if pd.isna(x) else x for x in b], c
 

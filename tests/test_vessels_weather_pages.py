@@ -6,7 +6,9 @@ import os
 
 import pandas as pd
 
+from berthwise.functions.text import whole_key
 from berthwise.plans import pages, vessels, weather
+from berthwise.sources.ship_pages import parse_ship_info
 
 
 def test_typed_particulars_one_row_per_vessel(spark, odd_dir):
@@ -42,6 +44,19 @@ def test_page_cells_and_rejects_cover_every_stored_page(spark, odd_dir):
     assert rejects["reason"].notna().all()
 
 
+def test_a_broken_declaration_does_not_stop_a_page():
+    table = "<tr><th>Flag</th><td>Malta</td></tr>"
+    page = f"""<![foo]><![ >{table}<div class="ship-info-container" style="position: relative;">
+        <table class="table ship-info" style="min-height: 710px;"><![foo]>{table}</table></div>"""
+    assert parse_ship_info(page) == (None, [("Flag", 0, "Malta")])
+    assert parse_ship_info("<![foo") == ("no_container", [])
+
+
+def test_keys_of_any_length_and_missing_numbers(spark):
+    keys = spark.createDataFrame([("9123456",), (" 1234567890.0",), ("99999999999999999999",), ("12a",), (None,)], "k string")
+    assert [r[0] for r in keys.select(whole_key("k")).collect()] == [9123456, 1234567890, None, None, None]
+
+
 def test_weather_rows_and_rejects_split_the_responses(spark, odd_dir):
     stored = pd.read_parquet(os.path.join(odd_dir, "weather_responses.parquet"))
     flat = weather.flatten_weather_responses(spark, odd_dir).toPandas()
