@@ -25,6 +25,7 @@ from berthwise.functions.distributions import (
     t_sf_two_sided,
 )
 from berthwise.operators import least_squares as lsq
+from berthwise.operators.histograms import bin_index
 from berthwise.operators.metrics import regression_metrics
 from berthwise.operators.quantiles import quantile_columns
 from berthwise.plans import features as fx
@@ -320,9 +321,8 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_shap_of(modelling_data(spark, data_dir))
 
 
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_attributions(shap: DataFrame) -> DataFrame:
     """Per feature: mean |phi|, phi percentiles, covariance of phi with the value, and a rank."""
-    shap = linear_shap(spark, data_dir)
     per = shap.groupBy("feature").agg(
         F.avg(F.abs("phi")).alias("mean_abs_phi"), F.covar_pop("phi", "value").alias("covariance")
     )
@@ -335,52 +335,71 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered hold-out residuals against normal quantiles at (i - 0.3175) / (n + 0.365), with the fitted line."""
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by their attributions in the linear model."""
+    return summarize_attributions(linear_shap(spark, data_dir))
+
+
+def qq_points(res: DataFrame) -> DataFrame:
+    """``res`` with ``i``, the 1-based place of its residual, and ``theoretical``, the normal quantile there.
+
+    Ties go by call_id. The i-th of n stands for the share (i - 0.3175) / (n + 0.365), the last for
+    0.5^(1/n) and the first for 1 - 0.5^(1/n).
+    """
     from berthwise.operators.ordering import value_positions
 
-    res = residuals(spark, data_dir).select("call_id", "residual")
-    placed = value_positions(res, "residual", "call_id")
-    n = placed.count()
-    if n == 0:
-        return spark.createDataFrame([], "i bigint, theoretical double, ordered double, slope double, intercept double, r double")
+    n = res.count()
     i = F.col("position") + 1
-    mn = 0.5 ** (1.0 / n)
-    m = (
-        F.when(i == n, F.lit(mn))
-        .when(i == 1, F.lit(1 - mn))
-        .otherwise((i - F.lit(0.3175)) / F.lit(n + 0.365))
+    end = 0.5 ** (1.0 / max(n, 1))
+    share = F.when(i == n, F.lit(end)).when(i == 1, F.lit(1 - end)).otherwise((i - F.lit(0.3175)) / F.lit(n + 0.365))
+    placed = value_positions(res, "residual", "call_id", n)
+    return placed.withColumn("i", i.cast("bigint")).withColumn("theoretical", normal_quantile_col(share)).drop("position")
+
+
+def qq_line(points: DataFrame) -> DataFrame:
+    """Slope, intercept and correlation ``r`` of the residuals over their normal quantiles, in one row."""
+    return points.agg(
+        F.regr_slope("residual", "theoretical").alias("slope"),
+        F.regr_intercept("residual", "theoretical").alias("intercept"),
+        F.corr("residual", "theoretical").alias("r"),
     )
-    qq = placed.select(i.cast("bigint").alias("i"), normal_quantile_col(m).alias("theoretical"), F.col("residual").alias("ordered"))
-    line = qq.agg(
-        F.regr_slope("ordered", "theoretical").alias("slope"),
-        F.regr_intercept("ordered", "theoretical").alias("intercept"),
-        F.corr("ordered", "theoretical").alias("r"),
-    ).first()
-    return qq.select("*", *[F.lit(line[c]).cast("double").alias(c) for c in ("slope", "intercept", "r")])
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered hold-out residuals against their normal quantiles, with the fitted line."""
+    points = qq_points(residuals(spark, data_dir).select("call_id", "residual"))
+    line = qq_line(points).first()
+    return points.select(
+        "i",
+        "theoretical",
+        F.col("residual").alias("ordered"),
+        *[F.lit(line[c]).cast("double").alias(c) for c in ("slope", "intercept", "r")],
+    )
+
+
+def binned_fit(res: DataFrame, bins: int = 30) -> DataFrame:
     """Counts of (actual bin, predicted bin) over [lo, hi] of both, with the identity line's ends."""
-    res = residuals(spark, data_dir)
     b = res.agg(
         F.least(F.min("actual"), F.min("predicted")).alias("lo"),
         F.greatest(F.max("actual"), F.max("predicted")).alias("hi"),
     ).first()
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-
-    def bin_of(c: str):
-        raw = F.floor((F.col(c) - F.col("lo")) / width)
-        return F.when(width > 0, F.least(raw, F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
-
+    low, high = (F.lit(b[end]).cast("double") for end in ("lo", "hi"))
+    width = (high - low) / F.lit(bins)
     return (
-        res.select("actual", "predicted", F.lit(b["lo"]).cast("double").alias("lo"), F.lit(b["hi"]).cast("double").alias("hi"))
-        .select(bin_of("actual").alias("bin_actual"), bin_of("predicted").alias("bin_predicted"), "lo", "hi")
+        res.select(
+            bin_index(F.col("actual"), low, width, bins).alias("bin_actual"),
+            bin_index(F.col("predicted"), low, width, bins).alias("bin_predicted"),
+        )
         .groupBy("bin_actual", "bin_predicted")
-        .agg(F.count(F.lit(1)).alias("rows"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("*", low.alias("lo"), high.alias("hi"))
     )
 
 
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return binned_fit(residuals(spark, data_dir))
+
+
 def compare_predictions(spark: SparkSession, data_dir: str, first: int = 20, last: int = 15) -> DataFrame:
     """Actual and predicted hours of the first and last hold-out calls in call_id order."""
     from pyspark.sql.window import Window

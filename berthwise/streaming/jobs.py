@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from berthwise.functions.dates import utc_day
 from berthwise.operators.latest import latest_per_key
 from berthwise.operators.store import VersionedTable, in_groups, replace_groups, rows_for, upsert_latest
 from berthwise.plans import calls as calls_plan
@@ -133,11 +134,6 @@ BY_DAY = T.StructType(
 )
 
 
-def utc_day(at: str) -> Column:
-    """The UTC date of a timestamp column, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86_400).cast("int"))
-
-
 def daily_figures(current: DataFrame) -> DataFrame:
     day = utc_day("arrived_at")
     t = F.col("time_at_berth")

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berthwise.plans import calls, distributions, features, history, occupancy, profiling, vessels, weather
+from berthwise.plans import calls, distributions, features, history, occupancy, operations, profiling, vessels, weather
 
 CASES = [
     (calls.current_port_calls, calls.CURRENT_PORT_CALLS_SQL, ["call_id"]),
@@ -39,6 +39,8 @@ CASES = [
     (weather.weather_request_dates, weather.WEATHER_REQUEST_DATES_SQL, ["location", "day"]),
     (weather.daily_weather, weather.DAILY_WEATHER_SQL, ["location", "request_date"]),
     (history.vessel_history_at_arrival, history.VESSEL_HISTORY_AT_ARRIVAL_SQL, ["call_id"]),
+    (operations.terminal_bottlenecks, operations.TERMINAL_BOTTLENECKS_SQL, ["terminal_name", "month"]),
+    (operations.feed_quality_by_day, operations.FEED_QUALITY_BY_DAY_SQL, ["day"]),
     (vessels.build_vessel_requests, vessels.BUILD_VESSEL_REQUESTS_SQL, ["imo"]),
     (
         vessels.join_calls_to_vessels_raw,
