@@ -209,21 +209,21 @@ def near_components(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     common = _common_shingles(docs)
     described = cut_lineage(docs.mapInArrow(lambda batches: _describe(batches, common), _DESCRIBED))
-    nodes = described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
+    # Stored by set, so that no later join moves the sketches again.
+    nodes = cut_lineage(described.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
-    )
-    # One of a set's four lowest hashes, the same for a whole signature group, orders the group:
-    # similar sets mostly have it in common and come to stand side by side.
-    signed = described.dropDuplicates(["set_key"]).select(
-        "set_key", "sketch", F.col("n_shingles").alias("size"), F.posexplode("signatures").alias("place", "signature")
-    ).select(
-        "set_key", "signature", "size", "place",
-        F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low"),
+    ))
+    signed = described.select("set_key", "signatures").dropDuplicates(["set_key"]).select(
+        "set_key", F.posexplode("signatures").alias("place", "signature")
     )
     groups = signed.groupBy("signature").agg(
         F.min("set_key").alias("head"), F.max("set_key").alias("tail")
     )
-    hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature"))
+    shared = signed.join(groups.where(F.col("head") != F.col("tail")), "signature")
+    # One of a set's four lowest hashes, the same for a whole signature group, orders the group:
+    # similar sets mostly have it in common and come to stand side by side.
+    low = F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low")
+    hits = cut_lineage(shared.join(nodes, "set_key").select("set_key", "signature", "size", "place", low, "head", "tail"))
     # First every set is compared with the first and the last set of its signature groups; for a
     # large group of copies these are the same few in all signatures.
     ends = hits.select("set_key", F.explode(F.array("head", "tail")).alias("other"))
