@@ -123,7 +123,8 @@ class Page(TolerantParser):
         if tag == "hr":
             return
         words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
-        names = tuple(w.lower() for w in _WORD.findall(words))
+        # What the page calls itself as a whole says nothing about its parts.
+        names = () if tag in ("html", "body") else tuple(w.lower() for w in _WORD.findall(words))
         self._hidden += tag in _HIDDEN
         self._open.append((tag, self._add(tag, names, any(k == "data-keep" for k, _ in attrs))))
 

@@ -43,3 +43,12 @@ def test_odd_pages(spark, trees):
 def test_nothing_is_kept_inside_a_dropped_element():
     assert main_text.decode([-1, 0, 1, 1, 0], [1.0, -5.0, 2.0, 2.0, -1.0]) == [True, False, False, False, False]
     assert main_text.decode([-1, 0, 1, 1, 0], [1.0, -3.0, 2.0, 2.0, -1.0]) == [True, True, True, True, False]
+
+
+def test_class_names_of_the_whole_page_say_nothing_about_its_parts(trees):
+    words = "The harbour took in forty ships this week, more than ever before. " * 4
+    article = f"<nav><a href=/>Home</a></nav><article><h1>Ships</h1><p>{words}</p><p>{words}</p></article>"
+    plain, named = (Page(f"<html><body{names}>{article}</body></html>") for names in ("", " class='has-sidebar menu-open header-fixed'"))
+    assert (plain.features() == named.features()).all()
+    kept = main_text.decode(named.parents, trees.score(named.features()).tolist())
+    assert [t.strip() for t, k in zip(named.texts, kept, strict=True) if t and k] == ["Ships", words.strip(), words.strip()]
