@@ -139,6 +139,16 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """The rows whose ``signature`` several sets have, with the first and last set_key of it (``head``, ``tail``).
+
+    A window needs one shuffle of all signatures; finding the groups first and joining them back takes two.
+    """
+    group = Window.partitionBy("signature")
+    groups = signed.withColumns({"head": F.min("set_key").over(group), "tail": F.max("set_key").over(group)})
+    return groups.where(F.col("head") != F.col("tail"))
+
+
 def _pairs(partners: DataFrame) -> DataFrame:
     """The distinct pairs (a, b), a before b, of ``set_key`` and ``other``."""
     both = partners.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
@@ -220,10 +230,7 @@ def near_components(documents: DataFrame) -> DataFrame:
         "set_key", "signature", "size", "place",
         F.try_element_at("sketch", (F.pmod("signature", F.lit(4)) + 1).cast("int")).alias("low"),
     )
-    groups = signed.groupBy("signature").agg(
-        F.min("set_key").alias("head"), F.max("set_key").alias("tail")
-    )
-    hits = cut_lineage(signed.join(groups.where(F.col("head") != F.col("tail")), "signature"))
+    hits = cut_lineage(shared_signatures(signed))
     # First every set is compared with the first and the last set of its signature groups; for a
     # large group of copies these are the same few in all signatures.
     ends = hits.select("set_key", F.explode(F.array("head", "tail")).alias("other"))
