@@ -298,7 +298,8 @@ def keep_call_scores(
     current, scores, quarantine = state.table("current"), state.table("scores"), state.table("quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(batch, CALL_KEY, CALL_ORDER)
+        # keys and versions are enough to find the changed calls, so no other column is moved for it
+        incoming = latest_per_key(batch.select(*CALL_KEY, *CALL_ORDER), CALL_KEY, CALL_ORDER)
         upsert_latest(current, batch, CALL_KEY, CALL_ORDER)
         # calls whose newest version came in this batch, read from their buckets only
         changed = rows_for(current, incoming, CALL_KEY + CALL_ORDER, tables.CALL_RECORDS).cache()
