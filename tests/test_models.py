@@ -48,6 +48,14 @@ def test_network_learns_a_plain_function_and_reloads_exactly(spark, scratch):
     np.testing.assert_array_equal(again.params, net.params)
 
 
+def test_parameters_of_many_tasks_reach_the_driver_as_few_sums(spark):
+    results = spark.sparkContext.parallelize(range(40), 40).map(lambda i: (i, 0.5 * i, np.full(3, float(i))))
+    sums = nn.partial_sums(results).collect()
+    assert len(sums) == nn.SUMS
+    assert sum(s[0] for s in sums) == 780 and sum(s[1] for s in sums) == 390
+    np.testing.assert_array_equal(sum(s[2] for s in sums), np.full(3, 780.0))
+
+
 def test_per_terminal_models_match_numpy_per_group(md):
     got = {r["terminal_name"]: r for r in evaluation.per_terminal_models(md).collect()}
     feats = [f for f in fx.FEATURES if f != "terminal_name"]
