@@ -129,9 +129,9 @@ def test_near_duplicate_groups_equal_brute_force(documents, nothing, texts):
 def test_shared_signatures_are_found_with_one_shuffle(spark):
     signed = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (1, 8), (3, 9), (2, 9)], "set_key long, signature long")
     shared = near_sets.shared_signatures(signed)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
     assert sorted(map(tuple, shared.collect())) == [(1, 7, 1, 3), (2, 7, 1, 3), (2, 9, 2, 3), (3, 7, 1, 3), (3, 9, 2, 3)]
-    plan = shared._jdf.queryExecution().sparkPlan().toString() + shared._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan and shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def groups_of(spark, made: list[str]) -> list[int]:
